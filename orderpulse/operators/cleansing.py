@@ -56,18 +56,19 @@ def bind(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def parsed_fields(lines: DataFrame) -> DataFrame:
-    """seq and value plus the parsed message and its four order fields.
+def parsed_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """seq and value plus the parsed message and its order fields.
 
-    Output columns: seq, value, is_object, and for each of food, restaurant,
-    order and location a VARIANT member (``*_v``) with its JSON kind (``*_k``).
+    Output columns: seq, value, the ``keep`` columns, is_object, and for each
+    of food, restaurant, order, location, user and timestamp a VARIANT
+    member (``*_v``) with its JSON kind (``*_k``).
     """
     apply_required_conf(lines.sparkSession)
     value = F.col("value")
     v = F.when(J.looks_like_object(value), J.parse(value))
-    parsed = lines.select("seq", "value", v.alias("_v"))
+    parsed = lines.select("seq", "value", *keep, v.alias("_v"))
     members = parsed.select(
-        "seq", "value",
+        "seq", "value", *keep,
         F.col("_v").isNotNull().alias("is_object"),
         J.field(F.col("_v"), "food_item").alias("food_v"),
         J.field(F.col("_v"), "restaurant_id").alias("restaurant_v"),
@@ -80,7 +81,7 @@ def parsed_fields(lines: DataFrame) -> DataFrame:
     typed = members.select(
         "*", *[J.type_name(F.col(f"{name}_v")).alias(f"{name}_t") for name in names])
     return typed.select(
-        "seq", "value", "is_object",
+        "seq", "value", *keep, "is_object",
         *[F.col(f"{name}_v") for name in names],
         *[J.kind(F.col(f"{name}_v"), F.col(f"{name}_t")).alias(f"{name}_k") for name in names],
     )
@@ -98,20 +99,22 @@ def _reason(food_v: Column, food_k: Column, rest_v: Column, rest_k: Column,
             .when(food_item == "", F.lit(BLANK_FOOD)))
 
 
-def validated(lines: DataFrame) -> DataFrame:
+def validated(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with its reject reason (null when accepted) and clean fields.
 
-    Columns: seq, value, reason, order_id, food_item, restaurant_id, location.
-    The clean fields are meaningful only where reason is null.
+    Columns: seq, value, the ``keep`` columns of ``lines``, reason, order_id,
+    food_item, restaurant_id, location.  The clean fields are meaningful
+    only where reason is null.
     """
-    p = parsed_fields(lines)
+    keep = tuple(keep)
+    p = parsed_fields(lines, keep)
     food_v, food_k = F.col("food_v"), F.col("food_k")
     rest_v, rest_k = F.col("restaurant_v"), F.col("restaurant_k")
     order_v, order_k = F.col("order_v"), F.col("order_k")
     loc_v, loc_k = F.col("location_v"), F.col("location_k")
 
     typed = p.select(
-        "seq", "value", "is_object", "food_v", "food_k", "restaurant_v", "restaurant_k",
+        "seq", "value", *keep, "is_object", "food_v", "food_k", "restaurant_v", "restaurant_k",
         "order_k", "location_k",
         J.to_bigint(rest_v, rest_k).alias("restaurant_id"),
         F.when(order_k == J.ABSENT, F.lit(0).cast("bigint"))
@@ -121,7 +124,7 @@ def validated(lines: DataFrame) -> DataFrame:
          .when(loc_k == J.STRING, strip_outer(J.as_string(loc_v))).alias("location"),
     )
     checked = typed.select(
-        "seq", "value",
+        "seq", "value", *keep,
         _reason(F.col("food_v"), F.col("food_k"), F.col("restaurant_v"), F.col("restaurant_k"),
                 F.col("order_id"), F.col("order_k"), F.col("location_k"),
                 F.col("restaurant_id"), F.col("food_item"), F.col("is_object")).alias("reason"),

@@ -64,13 +64,17 @@ def top_food_by_city(demand: DataFrame) -> DataFrame:
 
 
 def running_count(df: DataFrame, keys: list[str], out: str, order_col: str = "seq",
-                  seq_block: int = DEFAULT_SEQ_BLOCK) -> DataFrame:
+                  seq_block: int = DEFAULT_SEQ_BLOCK, base: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = rows with the same ``keys`` and ``order_col`` at most this row's.
 
     Each key's rows are cut into blocks of ``seq_block`` consecutive arrival
     numbers.  Rows are numbered within (key, block), and each block adds the
     total of the key's earlier blocks, taken from a small table of block
     sizes.  A hot key is spread over as many tasks as it has blocks.
+
+    ``base`` (the ``keys`` plus ``_base``) holds counts from before ``df``
+    started, such as the totals of earlier stream batches; they are added
+    per block, so the rows themselves still meet only the block table.
     """
     block = F.floor(F.col(order_col) / F.lit(seq_block)).cast("bigint")
     tagged = df.withColumn("_block", block)
@@ -80,24 +84,44 @@ def running_count(df: DataFrame, keys: list[str], out: str, order_col: str = "se
             Window.partitionBy(*part).orderBy(order_col)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     sizes = tagged.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
+    if base is not None:
+        sizes = sizes.join(base.select(*keys, "_base"),
+                           on=[sizes[k].eqNullSafe(base[k]) for k in keys], how="left") \
+                     .select(*[sizes[k] for k in keys], "_block", "_size", "_base")
+    else:
+        sizes = sizes.withColumn("_base", F.lit(0).cast("bigint"))
     renamed = [f"_key{i}" for i in range(len(part))]
     offsets = sizes.select(
         *[F.col(c).alias(r) for c, r in zip(part, renamed)],
-        F.coalesce(F.sum("_size").over(
+        (F.coalesce(F.col("_base"), F.lit(0)) + F.coalesce(F.sum("_size").over(
             Window.partitionBy(*keys).orderBy("_block")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_offset"))
     cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(part, renamed)]
     joined = local.join(offsets, on=cond, how="inner")
     return joined.select(*[F.col(c) for c in df.columns],
                          (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
 
 
-def running_counts(clean: DataFrame, seq_block: int = DEFAULT_SEQ_BLOCK) -> DataFrame:
-    """Each clean order with its dish, kitchen and city-dish totals so far (itself included)."""
-    base = clean.select("seq", "food_item", "restaurant_id", "location")
-    with_food = running_count(base, ["food_item"], "food_count", seq_block=seq_block)
-    with_rest = running_count(with_food, ["restaurant_id"], "restaurant_count", seq_block=seq_block)
-    return running_count(with_rest, ["location", "food_item"], "city_food_count", seq_block=seq_block)
+def running_counts(clean: DataFrame, seq_block: int = DEFAULT_SEQ_BLOCK,
+                   prior: DataFrame | None = None) -> DataFrame:
+    """Each clean order with its dish, kitchen and city-dish totals so far (itself included).
+
+    ``prior`` is an optional long-form table of earlier totals
+    (dimension, location, food_item, restaurant_id, count) to start from.
+    """
+    rows = clean.select("seq", "food_item", "restaurant_id", "location")
+
+    def base(dimension: str, keys: list[str]) -> DataFrame | None:
+        if prior is None:
+            return None
+        return prior.where(F.col("dimension") == dimension).select(*keys, F.col("count").alias("_base"))
+
+    with_food = running_count(rows, ["food_item"], "food_count", seq_block=seq_block,
+                              base=base(FOOD, ["food_item"]))
+    with_rest = running_count(with_food, ["restaurant_id"], "restaurant_count", seq_block=seq_block,
+                              base=base(RESTAURANT, ["restaurant_id"]))
+    return running_count(with_rest, ["location", "food_item"], "city_food_count", seq_block=seq_block,
+                         base=base(CITY_FOOD, ["location", "food_item"]))
 
 
 def running_counts_long(running: DataFrame) -> DataFrame:

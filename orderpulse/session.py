@@ -52,13 +52,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (a local run) a fresh folder is created and registered.
+    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only a
+    local-mode session without that setting gets a fresh folder of its own;
+    on a cluster the setting is required, since executors must all reach it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="orderpulse-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -1,0 +1,122 @@
+"""Keyed tables on plain Parquet folders, updated in numbered batches.
+
+Parquet has no MERGE, so a keyed table is kept as a log of batches:
+
+    <path>/delta/batch=<n>/   rows (full values, not increments) that batch n set
+    <path>/full/batch=<n>/    the whole table as of batch n, written every few batches
+
+The current table takes, for each key, the row from the highest batch.  A
+batch overwrites only its own folders, so a replayed batch (same id, same
+input) replaces what it wrote before and is never counted twice.  Reading
+"before batch n" gives the table a replay of batch n must start from.
+
+Readers start from the newest full copy and add only the deltas after it, so
+the cost of a read follows the table size and the snapshot interval, not the
+number of batches ever written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+BATCH = "batch"
+SUCCESS = "_SUCCESS"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of ``batch=<n>`` sub-folders of ``folder`` whose write completed."""
+    fs, p = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH}="):
+            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)
+            if fs.exists(success):
+                ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+class KeyedTable:
+    """One row per key; see the module docstring for the layout."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 full_every: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        self.full_every = full_every
+
+    # -- layout -----------------------------------------------------------
+    def _folder(self, kind: str, batch_id: int | None = None) -> str:
+        base = f"{self.path}/{kind}"
+        return base if batch_id is None else f"{base}/{BATCH}={batch_id}"
+
+    def _read_folder(self, kind: str) -> DataFrame:
+        schema = StructType(list(self.schema.fields) + [StructField(BATCH, LongType(), True)])
+        return (self.spark.read.schema(schema)
+                .option("basePath", self._folder(kind))
+                .parquet(self._folder(kind)))
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    # -- writes -----------------------------------------------------------
+    def write_full(self, batch_id: int, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole table as of ``batch_id``."""
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
+            .parquet(self._folder("full", batch_id))
+
+    def write_batch(self, batch_id: int, rows: DataFrame) -> None:
+        """Set the rows in ``rows`` (one per key) as of ``batch_id``.
+
+        Every ``full_every`` batches the whole table is also written, so that
+        later reads start from it.
+        """
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
+            .parquet(self._folder("delta", batch_id))
+        if self.full_every and batch_id > 0 and batch_id % self.full_every == 0:
+            self.write_full(batch_id, self.read(before=batch_id + 1))
+
+    # -- reads ------------------------------------------------------------
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after every batch below ``before`` (all batches when None)."""
+        limit = before if before is not None else 1 << 62
+        fulls = [b for b in committed_batches(self.spark, self._folder("full")) if b < limit]
+        deltas = [b for b in committed_batches(self.spark, self._folder("delta")) if b < limit]
+        start = max(fulls) if fulls else None
+        if start is not None:
+            deltas = [b for b in deltas if b > start]
+        parts = []
+        if start is not None:
+            parts.append(self._read_folder("full").where(F.col(BATCH) == start))
+        if deltas:
+            parts.append(self._read_folder("delta").where(F.col(BATCH).isin(deltas)))
+        if not parts:
+            return self._empty()
+        if len(parts) == 1 and start is not None:
+            return parts[0].select(*self.schema.fieldNames())
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        newest = F.max_by(F.struct(*self.values), F.col(BATCH)).alias("_row")
+        return (rows.groupBy(*self.keys).agg(newest)
+                .select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in self.values]))
+
+    def batches(self) -> list[int]:
+        return sorted(set(committed_batches(self.spark, self._folder("delta")))
+                      | set(committed_batches(self.spark, self._folder("full"))))
