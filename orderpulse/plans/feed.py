@@ -126,3 +126,149 @@ def all_long_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The three clean-order totals in long form."""
     return demand.long_counts(_clean(spark, folder)).select(
         "dimension", "location", "food_item", "restaurant_id", F.col("count").cast("bigint"))
+
+
+# DuckDB statements of the feed jobs, used to check them.  They parse each
+# message with DuckDB's own JSON reader, take the last of repeated members
+# from json_each, and state the conversion rules directly.
+# OUTER_SPACE is the class of outer white space that dish and city names lose.
+OUTER_SPACE = ("[\\t\\n\\x0b\\x0c\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+               "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{OUTER_SPACE}+|{OUTER_SPACE}+$', '', 'g')"
+
+
+def _falsy_sql(j: str, t: str) -> str:
+    return (f"(CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN true "
+            f"WHEN {t} = 'BOOLEAN' THEN {j} = 'false' "
+            f"WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST({j} AS DOUBLE) = 0 "
+            f"WHEN {t} = 'VARCHAR' THEN json_extract_string({j}, '$') = '' "
+            f"WHEN {t} = 'ARRAY' THEN json_array_length({j}) = 0 "
+            f"WHEN {t} = 'OBJECT' THEN len(json_keys({j})) = 0 ELSE false END)")
+
+
+def _bigint_sql(j: str, t: str) -> str:
+    s = _strip_sql(f"json_extract_string({j}, '$')")
+    return (f"(CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({j} AS BIGINT) "
+            f"WHEN {t} = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST({j} AS DECIMAL(38, 10))) AS BIGINT) "
+            f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN {j} = 'true' THEN 1 ELSE 0 END "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) "
+            f"END)")
+
+
+MESSAGE_FIELDS_SQL = f"""
+WITH m AS (
+  SELECT seq, value,
+         CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END
+           AS is_object
+  FROM order_messages),
+e AS (
+  SELECT m.seq, j.key, j.value AS jv, j.type AS jt,
+         row_number() OVER (PARTITION BY m.seq, j.key ORDER BY j.id DESC) AS rn
+  FROM m, json_each(CASE WHEN m.is_object THEN m.value ELSE '{{}}' END) j
+  WHERE j.key IN ('food_item', 'restaurant_id', 'order_id', 'location')),
+f AS (
+  SELECT m.seq, m.value, m.is_object,
+         max(e.jv) FILTER (WHERE e.key = 'food_item') AS food_j,
+         max(e.jt) FILTER (WHERE e.key = 'food_item') AS food_t,
+         max(e.jv) FILTER (WHERE e.key = 'restaurant_id') AS rest_j,
+         max(e.jt) FILTER (WHERE e.key = 'restaurant_id') AS rest_t,
+         max(e.jv) FILTER (WHERE e.key = 'order_id') AS order_j,
+         max(e.jt) FILTER (WHERE e.key = 'order_id') AS order_t,
+         max(e.jv) FILTER (WHERE e.key = 'location') AS loc_j,
+         max(e.jt) FILTER (WHERE e.key = 'location') AS loc_t
+  FROM m LEFT JOIN e ON e.seq = m.seq AND e.rn = 1
+  GROUP BY m.seq, m.value, m.is_object)
+SELECT seq, value, is_object, food_j, food_t, rest_j, rest_t, order_j, order_t, loc_j, loc_t,
+       {_bigint_sql('rest_j', 'rest_t')} AS restaurant_id,
+       CASE WHEN order_t IS NULL THEN 0 ELSE {_bigint_sql('order_j', 'order_t')} END AS order_id,
+       CASE WHEN food_t = 'VARCHAR' THEN {_strip_sql("lower(json_extract_string(food_j, '$'))")} END
+         AS food_item,
+       CASE WHEN loc_t IS NULL THEN 'unknown'
+            WHEN loc_t = 'VARCHAR' THEN {_strip_sql("json_extract_string(loc_j, '$')")} END AS location
+FROM f"""
+
+VALIDATED_SQL = f"""
+SELECT *, CASE WHEN NOT is_object THEN 'malformed_json'
+               WHEN {_falsy_sql('food_j', 'food_t')} OR {_falsy_sql('rest_j', 'rest_t')}
+                 THEN 'missing_required'
+               WHEN food_t <> 'VARCHAR' THEN 'bad_food_type'
+               WHEN restaurant_id IS NULL THEN 'bad_restaurant_id'
+               WHEN order_t IS NOT NULL AND order_id IS NULL THEN 'bad_order_id'
+               WHEN loc_t IS NOT NULL AND loc_t <> 'VARCHAR' THEN 'bad_location'
+               WHEN food_item = '' THEN 'blank_food' END AS reason
+FROM ({MESSAGE_FIELDS_SQL})"""
+
+CLEAN_ORDERS_SQL = f"""
+SELECT seq, order_id, food_item, restaurant_id, location
+FROM ({VALIDATED_SQL}) WHERE reason IS NULL"""
+
+REJECTED_ORDERS_SQL = f"""
+SELECT seq, value, reason FROM ({VALIDATED_SQL}) WHERE reason IS NOT NULL"""
+
+FOOD_TRENDS_SQL = f"""
+SELECT food_item, CAST(count(*) AS BIGINT) AS count FROM ({CLEAN_ORDERS_SQL}) GROUP BY food_item"""
+
+RESTAURANT_LOAD_SQL = f"""
+SELECT restaurant_id, CAST(count(*) AS BIGINT) AS order_count
+FROM ({CLEAN_ORDERS_SQL}) GROUP BY restaurant_id"""
+
+CITY_DEMAND_SQL = f"""
+SELECT location, food_item, CAST(count(*) AS BIGINT) AS count
+FROM ({CLEAN_ORDERS_SQL}) GROUP BY location, food_item"""
+
+LATEST_ORDERS_SQL = f"""
+SELECT order_id, arg_max(food_item, seq) AS food_item, arg_max(restaurant_id, seq) AS restaurant_id,
+       arg_max(location, seq) AS location
+FROM ({CLEAN_ORDERS_SQL}) GROUP BY order_id"""
+
+RUNNING_COUNTS_SQL = f"""
+SELECT seq, food_item, restaurant_id, location,
+       CAST(count(*) OVER (PARTITION BY food_item ORDER BY seq) AS BIGINT) AS food_count,
+       CAST(count(*) OVER (PARTITION BY restaurant_id ORDER BY seq) AS BIGINT) AS restaurant_count,
+       CAST(count(*) OVER (PARTITION BY location, food_item ORDER BY seq) AS BIGINT) AS city_food_count
+FROM ({CLEAN_ORDERS_SQL})"""
+
+FEED_TOP_FOOD_PER_CITY_SQL = f"""
+SELECT city, top_food, count FROM (
+  SELECT location AS city, food_item AS top_food, count,
+         row_number() OVER (PARTITION BY location ORDER BY count DESC, food_item) AS rn
+  FROM ({CITY_DEMAND_SQL})) WHERE rn = 1"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH o AS (SELECT coalesce(reason, 'accepted') AS outcome FROM ({VALIDATED_SQL})),
+k AS (SELECT * FROM (VALUES ('accepted'), ('malformed_json'), ('missing_required'), ('bad_food_type'),
+                            ('bad_restaurant_id'), ('bad_order_id'), ('bad_location'), ('blank_food')) t(outcome)),
+n AS (SELECT count(*) AS total FROM order_messages)
+SELECT k.outcome, CAST(count(o.outcome) AS BIGINT) AS messages,
+       CASE WHEN max(n.total) = 0 THEN 0.0 ELSE count(o.outcome) / max(n.total) END AS share
+FROM k CROSS JOIN n LEFT JOIN o ON o.outcome = k.outcome GROUP BY k.outcome"""
+
+REPEATED_MESSAGES_SQL = """
+SELECT seq, first_seq FROM (
+  SELECT seq, min(seq) OVER (PARTITION BY value) AS first_seq FROM order_messages WHERE value IS NOT NULL)
+WHERE seq > first_seq"""
+
+INGEST_RECONCILIATION_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_values,
+       CAST((SELECT count(*) FROM ({REPEATED_MESSAGES_SQL})) AS BIGINT) AS resent
+FROM ({VALIDATED_SQL})"""
+
+REQUIRED_FIELDS_FILTER_SQL = f"""
+SELECT seq, value FROM ({MESSAGE_FIELDS_SQL})
+WHERE is_object AND NOT {_falsy_sql('food_j', 'food_t')} AND NOT {_falsy_sql('rest_j', 'rest_t')}"""
+
+NORMALIZE_FOOD_SQL = f"""
+SELECT DISTINCT json_extract_string(food_j, '$') AS raw_food, nullif(food_item, '') AS food_item
+FROM ({MESSAGE_FIELDS_SQL}) WHERE is_object AND food_t = 'VARCHAR'"""
+
+COERCE_IDS_SQL = f"""
+SELECT seq, restaurant_id, order_id FROM ({MESSAGE_FIELDS_SQL}) WHERE is_object"""
+
+DEFAULT_LOCATION_SQL = f"""
+SELECT seq, location FROM ({MESSAGE_FIELDS_SQL}) WHERE is_object"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators import cleansing, encoding, forecast
 from orderpulse.operators import history as H
-from orderpulse.plans.feed import write_and_read
+from orderpulse.plans.feed import _strip_sql, write_and_read
 from orderpulse.session import fresh_folder
 from orderpulse.sources import tables
 
@@ -44,3 +44,31 @@ def food_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     feed = checked.where(F.col("reason").isNull()).select("location", "food_item", "arrived_at")
     hist = H.history_clean_orders(tables.order_history(spark, folder))
     return forecast.demand_forecast(feed, hist)
+
+
+# DuckDB statements of the export cleaning, used to check the jobs above.
+
+HISTORY_CHECKED_SQL = f"""
+SELECT *, CASE WHEN food_item IS NULL OR food_item = '' OR restaurant_id IS NULL OR restaurant_id = 0
+                    THEN 'missing_required'
+               WHEN {_strip_sql('lower(food_item)')} = '' THEN 'blank_food' END AS reason
+FROM (SELECT DISTINCT order_id, user_id, food_item, restaurant_id, location, ordered_at, channel
+      FROM order_history)"""
+
+HISTORY_CLEAN_ORDERS_SQL = f"""
+SELECT coalesce(order_id, 0) AS order_id, user_id, {_strip_sql('lower(food_item)')} AS food_item,
+       restaurant_id, coalesce({_strip_sql('location')}, 'unknown') AS location, ordered_at, channel
+FROM ({HISTORY_CHECKED_SQL}) WHERE reason IS NULL"""
+
+HISTORY_REJECTED_ORDERS_SQL = f"""
+SELECT order_id, user_id, food_item, restaurant_id, location, ordered_at, channel, reason
+FROM ({HISTORY_CHECKED_SQL}) WHERE reason IS NOT NULL"""
+
+HISTORY_DEMAND_BACKFILL_SQL = f"""
+WITH c AS ({HISTORY_CLEAN_ORDERS_SQL})
+SELECT 'food' AS dimension, CAST(NULL AS VARCHAR) AS location, food_item,
+       CAST(NULL AS BIGINT) AS restaurant_id, CAST(count(*) AS BIGINT) AS count FROM c GROUP BY food_item
+UNION ALL
+SELECT 'restaurant', NULL, NULL, restaurant_id, CAST(count(*) AS BIGINT) FROM c GROUP BY restaurant_id
+UNION ALL
+SELECT 'city_food', location, food_item, NULL, CAST(count(*) AS BIGINT) FROM c GROUP BY location, food_item"""

@@ -99,3 +99,79 @@ def top_dish(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return R.dashboard_kpis(_food(spark, folder), _load(spark, folder))
+
+
+# DuckDB statements of the same results over the stored tables, used to
+# check the jobs above.  Ties go to the lowest key; null counts are ignored.
+
+TOP_FOOD_SQL = """
+SELECT food_item, count FROM stored_food_trends WHERE count IS NOT NULL
+ORDER BY count DESC, food_item LIMIT 1"""
+
+BUSIEST_KITCHEN_SQL = """
+SELECT restaurant_id, order_count FROM stored_restaurant_load WHERE order_count IS NOT NULL
+ORDER BY order_count DESC, restaurant_id LIMIT 1"""
+
+IDLEST_KITCHEN_SQL = """
+SELECT restaurant_id, order_count FROM stored_restaurant_load WHERE order_count IS NOT NULL
+ORDER BY order_count, restaurant_id LIMIT 1"""
+
+TOP_FOOD_PER_CITY_SQL = """
+SELECT city, top_food, count FROM (
+  SELECT location AS city, food_item AS top_food, count,
+         row_number() OVER (PARTITION BY location ORDER BY count DESC, food_item) AS rn
+  FROM stored_city_demand WHERE count IS NOT NULL) WHERE rn = 1"""
+
+LOAD_BALANCING_SQL = f"""
+SELECT b.restaurant_id AS from_restaurant, i.restaurant_id AS to_restaurant,
+       'Redirect orders from Kitchen-' || CAST(b.restaurant_id AS VARCHAR)
+       || ' to Kitchen-' || CAST(i.restaurant_id AS VARCHAR) AS message
+FROM ({BUSIEST_KITCHEN_SQL}) b, ({IDLEST_KITCHEN_SQL}) i
+WHERE b.order_count > 50"""
+
+KITCHEN_STATUS_SQL = f"""
+SELECT coalesce((SELECT message FROM ({LOAD_BALANCING_SQL})),
+                'All kitchens operating normally ✅') AS status"""
+
+NO_DATA_SQL = """
+SELECT (SELECT count(*) FROM stored_food_trends) = 0
+    OR (SELECT count(*) FROM stored_restaurant_load) = 0 AS no_data"""
+
+TREND_PREDICTION_SQL = f"""
+SELECT CASE WHEN ({NO_DATA_SQL}) THEN 'No data yet'
+            ELSE (SELECT food_item FROM ({TOP_FOOD_SQL})) || ' will continue trending 🔥' END AS prediction"""
+
+TOTAL_ORDERS_SQL = """
+SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS total_orders,
+       format('{:,}', CAST(coalesce(sum(count), 0) AS BIGINT)) AS total_orders_text
+FROM stored_food_trends"""
+
+ACTIVE_RESTAURANTS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS active_restaurants FROM stored_restaurant_load"""
+
+SERVE_FOOD_TRENDS_SQL = "SELECT food_item, count FROM stored_food_trends"
+SERVE_RESTAURANT_LOAD_SQL = "SELECT restaurant_id, order_count FROM stored_restaurant_load"
+SERVE_CITY_DEMAND_SQL = "SELECT location AS city, food_item, count FROM stored_city_demand"
+
+FOOD_LEADERBOARD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, food_item) AS BIGINT) AS position,
+       upper(food_item) AS label, count
+FROM stored_food_trends WHERE count IS NOT NULL"""
+
+RESTAURANT_LEADERBOARD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY order_count DESC, restaurant_id) AS BIGINT) AS position,
+       'Kitchen-' || CAST(restaurant_id AS VARCHAR) AS label, restaurant_id, order_count
+FROM stored_restaurant_load WHERE order_count IS NOT NULL"""
+
+CITY_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, city) AS BIGINT) AS position, city,
+       upper(top_food) || ' (' || CAST(count AS VARCHAR) || ')' AS label, count
+FROM ({TOP_FOOD_PER_CITY_SQL})"""
+
+TOP_DISH_SQL = f"SELECT upper(food_item) AS top_dish FROM ({TOP_FOOD_SQL})"
+
+DASHBOARD_KPIS_SQL = f"""
+SELECT (SELECT total_orders FROM ({TOTAL_ORDERS_SQL})) AS total_orders,
+       (SELECT active_restaurants FROM ({ACTIVE_RESTAURANTS_SQL})) AS active_restaurants,
+       (SELECT top_dish FROM ({TOP_DISH_SQL})) AS top_dish,
+       (SELECT status FROM ({KITCHEN_STATUS_SQL})) AS kitchen_status"""

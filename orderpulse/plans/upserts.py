@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.plans import feed
 from orderpulse.session import fresh_folder
 from orderpulse.sinks import serving as S
 from orderpulse.sources import tables
@@ -66,3 +67,38 @@ def long_form(store: S.ServingStore) -> DataFrame:
 def serving_tables_merge(spark: SparkSession, folder: str) -> DataFrame:
     store = fold_messages(spark, folder, S.COUNT_TABLES)
     return long_form(store)
+
+
+# DuckDB statements of the folded tables, used to check the jobs above.
+# Stored rows and new totals meet on the exact key; a null stored count is 0.
+_CLEAN = feed.CLEAN_ORDERS_SQL
+
+UPSERT_FOOD_TRENDS_SQL = f"""
+SELECT food_item, CAST(sum(n) AS BIGINT) AS count FROM (
+  SELECT food_item, coalesce(count, 0) AS n FROM stored_food_trends
+  UNION ALL SELECT food_item, 1 FROM ({_CLEAN})) GROUP BY food_item"""
+
+UPSERT_RESTAURANT_LOAD_SQL = f"""
+SELECT restaurant_id, CAST(sum(n) AS BIGINT) AS order_count FROM (
+  SELECT restaurant_id, coalesce(order_count, 0) AS n FROM stored_restaurant_load
+  UNION ALL SELECT restaurant_id, 1 FROM ({_CLEAN})) GROUP BY restaurant_id"""
+
+UPSERT_CITY_DEMAND_SQL = f"""
+SELECT location, food_item, CAST(sum(n) AS BIGINT) AS count FROM (
+  SELECT location, food_item, coalesce(count, 0) AS n FROM stored_city_demand
+  UNION ALL SELECT location, food_item, 1 FROM ({_CLEAN})) GROUP BY location, food_item"""
+
+MERGE_LATEST_ORDERS_SQL = f"""
+WITH latest AS ({feed.LATEST_ORDERS_SQL})
+SELECT * FROM latest
+UNION ALL
+SELECT s.order_id, s.food_item, s.restaurant_id, s.location FROM stored_orders s
+WHERE s.order_id NOT IN (SELECT order_id FROM latest)"""
+
+SERVING_TABLES_MERGE_SQL = f"""
+SELECT 'food' AS dimension, CAST(NULL AS VARCHAR) AS location, food_item,
+       CAST(NULL AS BIGINT) AS restaurant_id, count FROM ({UPSERT_FOOD_TRENDS_SQL})
+UNION ALL
+SELECT 'restaurant', NULL, NULL, restaurant_id, order_count FROM ({UPSERT_RESTAURANT_LOAD_SQL})
+UNION ALL
+SELECT 'city_food', location, food_item, NULL, count FROM ({UPSERT_CITY_DEMAND_SQL})"""

@@ -138,6 +138,10 @@ class ServingStore:
         for name, rows in stored.items():
             if name == LATEST_ORDERS:
                 rows = rows.select("*", F.lit(None).cast("bigint").alias("seq"))
+            else:
+                # A stored null count means nothing counted yet: start it at 0.
+                _, keys, count = TABLE_LAYOUT[name]
+                rows = rows.select(*keys, F.coalesce(F.col(count), F.lit(0)).cast("bigint").alias(count))
             self.keyed[name].write_full(0, rows)
         self._commit(0, self.spark.createDataFrame([], APPLIED))
 
