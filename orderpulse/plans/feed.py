@@ -168,7 +168,7 @@ e AS (
   SELECT m.seq, j.key, j.value AS jv, j.type AS jt,
          row_number() OVER (PARTITION BY m.seq, j.key ORDER BY j.id DESC) AS rn
   FROM m, json_each(CASE WHEN m.is_object THEN m.value ELSE '{{}}' END) j
-  WHERE j.key IN ('food_item', 'restaurant_id', 'order_id', 'location')),
+  WHERE j.key IN ('food_item', 'restaurant_id', 'order_id', 'location', 'user_id', 'timestamp')),
 f AS (
   SELECT m.seq, m.value, m.is_object,
          max(e.jv) FILTER (WHERE e.key = 'food_item') AS food_j,
@@ -178,10 +178,15 @@ f AS (
          max(e.jv) FILTER (WHERE e.key = 'order_id') AS order_j,
          max(e.jt) FILTER (WHERE e.key = 'order_id') AS order_t,
          max(e.jv) FILTER (WHERE e.key = 'location') AS loc_j,
-         max(e.jt) FILTER (WHERE e.key = 'location') AS loc_t
+         max(e.jt) FILTER (WHERE e.key = 'location') AS loc_t,
+         max(e.jv) FILTER (WHERE e.key = 'user_id') AS user_j,
+         max(e.jt) FILTER (WHERE e.key = 'user_id') AS user_t,
+         max(e.jv) FILTER (WHERE e.key = 'timestamp') AS ts_j,
+         max(e.jt) FILTER (WHERE e.key = 'timestamp') AS ts_t
   FROM m LEFT JOIN e ON e.seq = m.seq AND e.rn = 1
   GROUP BY m.seq, m.value, m.is_object)
 SELECT seq, value, is_object, food_j, food_t, rest_j, rest_t, order_j, order_t, loc_j, loc_t,
+       user_j, user_t, ts_j, ts_t,
        {_bigint_sql('rest_j', 'rest_t')} AS restaurant_id,
        CASE WHEN order_t IS NULL THEN 0 ELSE {_bigint_sql('order_j', 'order_t')} END AS order_id,
        CASE WHEN food_t = 'VARCHAR' THEN {_strip_sql("lower(json_extract_string(food_j, '$'))")} END
@@ -272,3 +277,60 @@ SELECT seq, restaurant_id, order_id FROM ({MESSAGE_FIELDS_SQL}) WHERE is_object"
 
 DEFAULT_LOCATION_SQL = f"""
 SELECT seq, location FROM ({MESSAGE_FIELDS_SQL}) WHERE is_object"""
+
+# A JSON integer literal within 64 bits, or a JSON string, taken as it is.
+def _strict_int_sql(j: str, t: str) -> str:
+    return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({j} AS BIGINT) END"
+
+
+def _strict_str_sql(j: str, t: str) -> str:
+    return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({j}, '$') END"
+
+
+DECODE_ORDERS_SQL = f"""
+SELECT seq, is_object,
+       {_strict_int_sql('order_j', 'order_t')} AS order_id,
+       {_strict_int_sql('user_j', 'user_t')} AS user_id,
+       {_strict_str_sql('food_j', 'food_t')} AS food_item,
+       {_strict_int_sql('rest_j', 'rest_t')} AS restaurant_id,
+       {_strict_str_sql('loc_j', 'loc_t')} AS location,
+       CASE WHEN regexp_full_match({_strict_str_sql('ts_j', 'ts_t')},
+                                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime({_strict_str_sql('ts_j', 'ts_t')}, '%Y-%m-%d %H:%M:%S') END AS event_time
+FROM ({MESSAGE_FIELDS_SQL})"""
+
+FIRST_N_ORDERS_SQL = "SELECT seq, value FROM order_messages ORDER BY seq LIMIT 20"
+
+
+def _raw_food_sample_sql(n: int) -> str:
+    return f"""
+SELECT CASE WHEN food_t = 'VARCHAR' THEN json_extract_string(food_j, '$') END AS food_item
+FROM ({MESSAGE_FIELDS_SQL})
+WHERE seq IN (SELECT seq FROM order_messages ORDER BY seq LIMIT {n})
+  AND is_object AND food_t IN ('VARCHAR', 'NULL')"""
+
+
+SAMPLE_FOOD_COUNTS_SQL = f"""
+SELECT food_item, CAST(count(*) AS BIGINT) AS count FROM ({_raw_food_sample_sql(20)}) GROUP BY food_item"""
+
+SAMPLE_TRENDING_FOODS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, food_item NULLS LAST) AS BIGINT) AS position,
+         food_item, CAST(count(*) AS BIGINT) AS count
+  FROM ({_raw_food_sample_sql(30)}) GROUP BY food_item) WHERE position <= 20"""
+
+LONG_COUNTS_SQL = f"""
+WITH c AS ({CLEAN_ORDERS_SQL})
+SELECT 'food' AS dimension, CAST(NULL AS VARCHAR) AS location, food_item,
+       CAST(NULL AS BIGINT) AS restaurant_id, CAST(count(*) AS BIGINT) AS count FROM c GROUP BY food_item
+UNION ALL
+SELECT 'restaurant', NULL, NULL, restaurant_id, CAST(count(*) AS BIGINT) FROM c GROUP BY restaurant_id
+UNION ALL
+SELECT 'city_food', location, food_item, NULL, CAST(count(*) AS BIGINT) FROM c GROUP BY location, food_item"""
+
+CHANGELOG_SQL = f"""
+WITH r AS ({RUNNING_COUNTS_SQL})
+SELECT seq, 'food' AS dimension, CAST(NULL AS VARCHAR) AS location, food_item,
+       CAST(NULL AS BIGINT) AS restaurant_id, food_count AS count FROM r
+UNION ALL SELECT seq, 'restaurant', NULL, NULL, restaurant_id, restaurant_count FROM r
+UNION ALL SELECT seq, 'city_food', location, food_item, NULL, city_food_count FROM r"""

@@ -175,3 +175,5 @@ SELECT (SELECT total_orders FROM ({TOTAL_ORDERS_SQL})) AS total_orders,
        (SELECT active_restaurants FROM ({ACTIVE_RESTAURANTS_SQL})) AS active_restaurants,
        (SELECT top_dish FROM ({TOP_DISH_SQL})) AS top_dish,
        (SELECT status FROM ({KITCHEN_STATUS_SQL})) AS kitchen_status"""
+
+INSIGHTS_EMPTY_SQL = NO_DATA_SQL
