@@ -26,14 +26,18 @@ FORECAST_COLUMNS = ("level", "location", "food_item", "forecast_date", "horizon"
 
 
 def daily_counts(orders: DataFrame, day: Column) -> DataFrame:
-    """(level, location, food_item, day, orders) for both levels; rows without a day are skipped."""
+    """(level, location, food_item, day, orders) for both levels; rows without a day are skipped.
+
+    Orders are grouped once, per day, city and dish; the per-dish counts are
+    summed from those small groups, so the orders are shuffled only once.
+    """
     dated = orders.select(day.alias("day"), "location", "food_item").where(F.col("day").isNotNull())
-    food = dated.groupBy("day", "food_item").agg(F.count(F.lit(1)).alias("orders")).select(
+    city = dated.groupBy("day", "location", "food_item").agg(F.count(F.lit(1)).alias("orders"))
+    food = city.groupBy("day", "food_item").agg(F.sum("orders").alias("orders")).select(
         F.lit(FOOD).alias("level"), F.lit(None).cast("string").alias("location"),
         "food_item", "day", "orders")
-    city = dated.groupBy("day", "location", "food_item").agg(F.count(F.lit(1)).alias("orders")).select(
-        F.lit(CITY_FOOD).alias("level"), "location", "food_item", "day", "orders")
-    return food.unionByName(city)
+    return food.unionByName(city.select(F.lit(CITY_FOOD).alias("level"), "location", "food_item",
+                                        "day", "orders"))
 
 
 def fit_lines(daily: DataFrame) -> DataFrame:
@@ -71,6 +75,13 @@ def forecast(daily: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
         "fitted_days", "mean_daily")
 
 
+def dated_orders(feed_orders: DataFrame, history_orders: DataFrame) -> DataFrame:
+    """(location, food_item, _day): feed orders dated by arrival, export orders by order time."""
+    feed = feed_orders.select("location", "food_item", F.to_date("arrived_at").alias("_day"))
+    hist = history_orders.select("location", "food_item", F.to_date("ordered_at").alias("_day"))
+    return feed.unionByName(hist)
+
+
 def demand_forecast(feed_orders: DataFrame, history_orders: DataFrame,
                     horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Forecast from clean feed orders (dated by arrival) and the cleaned export (by order time).
@@ -78,7 +89,5 @@ def demand_forecast(feed_orders: DataFrame, history_orders: DataFrame,
     ``feed_orders`` has location, food_item and arrived_at; ``history_orders``
     has location, food_item and ordered_at.
     """
-    feed = feed_orders.select("location", "food_item", F.to_date("arrived_at").alias("_day"))
-    hist = history_orders.select("location", "food_item", F.to_date("ordered_at").alias("_day"))
-    both = feed.unionByName(hist)
+    both = dated_orders(feed_orders, history_orders)
     return forecast(daily_counts(both, F.col("_day")), horizon)

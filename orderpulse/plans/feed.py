@@ -17,6 +17,16 @@ from orderpulse.sources import tables
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's lines, spread over all task slots when the table has few splits.
+
+    Parsing is the costly step of every feed job, so it should run on every
+    slot; a large feed already has far more splits than slots.
+    """
+    return tables.spread(tables.raw_lines(spark, folder))
+
+
+def _scanned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's lines as scanned, for jobs that do not parse every message."""
     return tables.raw_lines(spark, folder)
 
 
@@ -82,7 +92,14 @@ def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.running_counts(_clean(spark, folder))
+    """Running totals over the clean orders, written once as a compact table.
+
+    Each of the three totals reads its input twice (numbered rows and block
+    sizes), so the clean orders are landed first instead of parsing the
+    feed six times.
+    """
+    clean = write_and_read(_clean(spark, folder), "clean_orders")
+    return demand.running_counts(clean)
 
 
 def feed_top_food_per_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,19 +124,19 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.repeated_messages(_lines(spark, folder))
+    return audit.repeated_messages(_scanned_lines(spark, folder))
 
 
 def first_n_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return samples.first_n_orders(_lines(spark, folder))
+    return samples.first_n_orders(_scanned_lines(spark, folder))
 
 
 def sample_food_counts_sql(spark: SparkSession, folder: str) -> DataFrame:
-    return samples.sample_food_counts_sql(_lines(spark, folder))
+    return samples.sample_food_counts_sql(_scanned_lines(spark, folder))
 
 
 def sample_trending_foods(spark: SparkSession, folder: str) -> DataFrame:
-    return samples.sample_trending_foods(_lines(spark, folder))
+    return samples.sample_trending_foods(_scanned_lines(spark, folder))
 
 
 def all_long_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,12 +38,17 @@ def encode_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def food_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Seven-day daily forecast per dish and per city and dish, from the feed and the export."""
-    lines = tables.order_messages(spark, folder).select("seq", "value", "arrived_at")
+    """Seven-day daily forecast per dish and per city and dish, from the feed and the export.
+
+    The daily counts (one row per day, city and dish) are written once, so the
+    fit reads that small table instead of parsing the feed again.
+    """
+    lines = tables.spread(tables.order_messages(spark, folder).select("seq", "value", "arrived_at"))
     checked = cleansing.validated(lines, keep=("arrived_at",))
     feed = checked.where(F.col("reason").isNull()).select("location", "food_item", "arrived_at")
     hist = H.history_clean_orders(tables.order_history(spark, folder))
-    return forecast.demand_forecast(feed, hist)
+    daily = forecast.daily_counts(forecast.dated_orders(feed, hist), F.col("_day"))
+    return forecast.forecast(write_and_read(daily, "daily_demand"))
 
 
 # DuckDB statements of the export cleaning, used to check the jobs above.

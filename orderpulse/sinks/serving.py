@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from orderpulse import schemas
 from orderpulse.operators import cleansing, demand
 from orderpulse.sinks.keyed import KeyedTable
+from orderpulse.sources.tables import spread
 
 FOOD_TRENDS = "food_trends"
 RESTAURANT_LOAD = "restaurant_load"
@@ -162,8 +163,7 @@ class ServingStore:
         fresh = (messages.join(F.broadcast(done), on="topic_partition", how="left")
                  .where(F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset")))
                  .drop("max_offset"))
-        lines = fresh.select("seq", "value", "topic_partition", "msg_offset")
-        checked = cleansing.validated(lines.select("seq", "value"))
+        checked = cleansing.validated(spread(fresh.select("seq", "value")))
         landed_batch = f"{self.landed_path}/batch={batch_id}"
         checked.select(*LANDED.fieldNames()).write.mode("overwrite").parquet(landed_batch)
         landed = self.spark.read.schema(LANDED).parquet(landed_batch)

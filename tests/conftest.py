@@ -9,6 +9,11 @@ import pytest
 
 from orderpulse.session import build_session
 
+# Python workers started by Spark must import the package too.
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_REPO] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
