@@ -46,15 +46,23 @@ def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_orders")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all task slots.
+def spread_partitions(df: DataFrame) -> int | None:
+    """The slot count when ``df`` scans into too few partitions to fill it, else None.
 
-    A scan yields at least one task per file split, so large inputs already
-    fill the cluster and are returned unchanged.  Only an input with fewer
-    scan partitions than the default parallelism (a few row groups) is
-    redistributed round-robin, which costs one small shuffle.
+    A scan yields at least one task per file split, so a large input already
+    fills the cluster.  Only an input with at most half as many scan
+    partitions as the default parallelism (a few row groups) is worth
+    redistributing before costly per-row work.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots:
-        return df.repartition(slots)
-    return df
+    return slots if df.rdd.getNumPartitions() * 2 <= slots else None
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all task slots (see :func:`spread_partitions`).
+
+    The redistribution is round-robin and costs one small shuffle; inputs
+    with enough splits are returned unchanged.
+    """
+    n = spread_partitions(df)
+    return df.repartition(n) if n else df
