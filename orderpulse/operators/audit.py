@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.operators.cleansing import REASONS
+from orderpulse.operators.insights import one_row
 
 ACCEPTED = "accepted"
 OUTCOMES = (ACCEPTED, *REASONS)
@@ -26,6 +27,7 @@ def outcome_counts(validated: DataFrame) -> DataFrame:
     names = spark.createDataFrame([(o, i) for i, o in enumerate(OUTCOMES)], "outcome string, _i int")
     full = names.join(counts, "outcome", "left").select(
         "outcome", "_i", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("messages"))
+    # One row per outcome (eight in all), so a window over the whole table is small.
     total = F.sum("messages").over(Window.partitionBy())
     return full.select(
         "outcome", "messages",
@@ -55,5 +57,5 @@ def ingest_reconciliation(lines: DataFrame, validated: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         F.count_if(F.col("value").isNull()).alias("null_values"))
     resent = repeated_messages(lines).agg(F.count(F.lit(1)).alias("resent"))
-    return counts.crossJoin(resent).select(
+    return one_row(counts, resent).select(
         *[F.col(c).cast("bigint") for c in ("messages", "accepted", "rejected", "null_values", "resent")])

@@ -42,10 +42,10 @@ def daily_counts(orders: DataFrame, day: Column) -> DataFrame:
 
 def fit_lines(daily: DataFrame) -> DataFrame:
     """Per key: intercept and slope of the daily count over day number, plus the calendar."""
-    calendar = daily.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    # One row: a global aggregate, so broadcasting it is bounded.
-    with_t = daily.crossJoin(F.broadcast(calendar)).withColumn(
-        "t", F.datediff("day", "first_day").cast("double"))
+    calendar = daily.select(F.struct(F.min("day").alias("first_day"), F.max("day").alias("last_day")))
+    span = calendar.scalar()
+    with_t = daily.select("*", span.first_day.alias("first_day"), span.last_day.alias("last_day")) \
+        .withColumn("t", F.datediff("day", "first_day").cast("double"))
     sums = with_t.groupBy("level", "location", "food_item", "first_day", "last_day").agg(
         F.sum(F.col("orders").cast("double")).alias("sy"),
         F.sum(F.col("t") * F.col("orders")).alias("sty"))

@@ -96,9 +96,20 @@ def _null_of(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
 
 
+def one_row(*parts: DataFrame) -> DataFrame:
+    """The columns of several one-row global aggregates side by side, as one row.
+
+    The first part is the outer query; every other part becomes a scalar
+    subquery returning its row as a struct, so no join is planned.
+    """
+    first, rest = parts[0], parts[1:]
+    subqueries = [p.select(F.struct(*p.columns)).scalar().alias(f"_part{i}") for i, p in enumerate(rest)]
+    expanded = [F.col(f"_part{i}.{c}").alias(c) for i, p in enumerate(rest) for c in p.columns]
+    return first.select("*", *subqueries).select(*first.columns, *expanded)
+
+
 def _summaries(food_trends: DataFrame, restaurant_load: DataFrame) -> DataFrame:
-    # Both sides are global aggregates of exactly one row each.
-    return food_summary(food_trends).crossJoin(load_summary(restaurant_load))
+    return one_row(food_summary(food_trends), load_summary(restaurant_load))
 
 
 def _no_data() -> Column:
@@ -128,7 +139,7 @@ def insights(food_trends: DataFrame, restaurant_load: DataFrame, city_demand: Da
         F.coalesce(F.sort_array(F.collect_list(F.struct("city", "top_food", "count"))),
                    F.array().cast("array<struct<city:string,top_food:string,count:bigint>>"))
         .alias("cities"))
-    s = _summaries(food_trends, restaurant_load).crossJoin(cities)
+    s = one_row(food_summary(food_trends), load_summary(restaurant_load), cities)
     empty = _no_data()
     return s.select(
         F.when(empty, _null_of("struct<food_item:string,count:bigint>"))

@@ -67,7 +67,7 @@ def dashboard_kpis(food_trends: DataFrame, restaurant_load: DataFrame,
                            I._top_food_struct().alias("top_food"))
     status = I.kitchen_status(restaurant_load, threshold)
     active = active_restaurants(restaurant_load)
-    return food.crossJoin(active).crossJoin(status).select(
+    return I.one_row(food, active, status).select(
         "total_orders", "active_restaurants",
         F.upper(F.col("top_food.food_item")).alias("top_dish"),
         F.col("status").alias("kitchen_status"))
