@@ -46,14 +46,18 @@ UNKNOWN_LOCATION = "unknown"
 CLEAN_COLUMNS = ("seq", "order_id", "food_item", "restaurant_id", "location")
 
 
-def bind(df: DataFrame) -> DataFrame:
-    """Materialize the current columns once per row.
+def bind(df: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Materialize the derived columns once per row.
 
     A filter above this point cannot be rewritten into the expressions
     below it, so an expensive column (the parsed message) is computed once
-    even when later steps filter on values derived from it.
+    even when later steps filter on values derived from it.  The
+    ``passthrough`` columns are plain input columns: they are carried beside
+    the bound ones, so a later step that does not read them (the raw text,
+    say) lets the optimizer drop them.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    bound = [c for c in df.columns if c not in passthrough]
+    return df.select(*passthrough, F.inline(F.array(F.struct(*[F.col(c) for c in bound]))))
 
 
 def parsed_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -130,7 +134,7 @@ def validated(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                 F.col("restaurant_id"), F.col("food_item"), F.col("is_object")).alias("reason"),
         "order_id", "food_item", "restaurant_id", "location",
     )
-    return bind(checked)
+    return bind(checked, passthrough=("seq", "value", *keep))
 
 
 def split_valid(validated_lines: DataFrame) -> tuple[DataFrame, DataFrame]:

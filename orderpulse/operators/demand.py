@@ -35,6 +35,21 @@ def city_demand(clean: DataFrame) -> DataFrame:
     return clean.groupBy("location", "food_item").agg(F.count(F.lit(1)).alias("count"))
 
 
+def demand_by_window(orders: DataFrame, width: str = "1 minute", time_col: str = "arrived_at") -> DataFrame:
+    """(window_start, window_end, food_item, count): orders per dish in fixed time windows.
+
+    Windows are tumbling, aligned to the epoch; rows without a time are
+    skipped.  The grouping key includes the window, so a hot dish is spread
+    over as many groups as it has windows, and counts are partially
+    aggregated before the shuffle.
+    """
+    timed = orders.where(F.col(time_col).isNotNull())
+    counts = timed.groupBy(F.window(time_col, width).alias("w"), "food_item").agg(
+        F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "food_item", "count")
+
+
 def latest_orders(clean: DataFrame) -> DataFrame:
     """The clean order with the largest seq for each order id."""
     last = F.max_by(F.struct("food_item", "restaurant_id", "location"), F.col("seq")).alias("_last")

@@ -102,6 +102,14 @@ def running_counts(spark: SparkSession, folder: str) -> DataFrame:
     return demand.running_counts(clean)
 
 
+def demand_by_window(spark: SparkSession, folder: str, width: str = "1 minute") -> DataFrame:
+    """Clean orders per dish in one-minute windows of arrival time."""
+    lines = tables.spread(tables.order_messages(spark, folder).select("seq", "value", "arrived_at"))
+    checked = cleansing.validated(lines, keep=("arrived_at",))
+    clean = checked.where(F.col("reason").isNull()).select("food_item", "arrived_at")
+    return demand.demand_by_window(clean, width)
+
+
 def feed_top_food_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return demand.top_food_by_city(demand.city_demand(_clean(spark, folder)))
 
@@ -351,3 +359,11 @@ SELECT seq, 'food' AS dimension, CAST(NULL AS VARCHAR) AS location, food_item,
        CAST(NULL AS BIGINT) AS restaurant_id, food_count AS count FROM r
 UNION ALL SELECT seq, 'restaurant', NULL, NULL, restaurant_id, restaurant_count FROM r
 UNION ALL SELECT seq, 'city_food', location, food_item, NULL, city_food_count FROM r"""
+
+DEMAND_BY_WINDOW_SQL = f"""
+SELECT time_bucket(INTERVAL '1 minute', m.arrived_at) AS window_start,
+       time_bucket(INTERVAL '1 minute', m.arrived_at) + INTERVAL '1 minute' AS window_end,
+       c.food_item, count(*) AS count
+FROM ({CLEAN_ORDERS_SQL}) c JOIN order_messages m USING (seq)
+WHERE m.arrived_at IS NOT NULL
+GROUP BY ALL"""
