@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -65,3 +67,30 @@ def test_stream_resumes_after_restart_without_double_counting(spark, sf0001, scr
     assert _rows(s.food_trends.read()) == _rows(demand.food_trends(clean))
     landed = jobs.clean_of(s.landed())
     assert landed.count() == clean.count() == landed.select("seq").distinct().count()
+
+
+def test_windowed_demand_keeps_late_messages_within_the_lateness(spark, scratch_dir):
+    # Messages made up for the test, one file per batch: the first moves the
+    # watermark to 12:20; a message 5 minutes behind the latest still counts,
+    # one 25 minutes behind arrives after the watermark passed it and is dropped.
+    def batch(rows):
+        return pa.Table.from_pylist([
+            {"seq": seq, "topic_partition": 0, "msg_offset": seq, "arrived_at": at,
+             "value": f'{{"food_item":"{food}","restaurant_id":1}}'} for seq, at, food in rows],
+            schema=pa.schema([
+                ("seq", pa.int64()), ("topic_partition", pa.int32()), ("msg_offset", pa.int64()),
+                ("arrived_at", pa.timestamp("us")), ("value", pa.string())]))
+
+    noon = dt.datetime(2026, 5, 1, 12, 0, 0)
+    inbox = f"{scratch_dir}/inbox"
+    os.makedirs(inbox)
+    pq.write_table(batch([(1, noon, "soup"), (2, noon + dt.timedelta(minutes=30), "soup")]),
+                   f"{inbox}/part-0.parquet")
+    pq.write_table(batch([(3, noon + dt.timedelta(minutes=25), "tea")]), f"{inbox}/part-1.parquet")
+    pq.write_table(batch([(4, noon + dt.timedelta(minutes=5), "pie"),
+                          (5, noon + dt.timedelta(minutes=22), "soup")]), f"{inbox}/part-2.parquet")
+    s = jobs.OrderStreams(spark, f"{scratch_dir}/streams", jobs.AVAILABLE_NOW)
+    jobs.await_all([s.count_windows(file_order_stream(spark, inbox, max_files_per_trigger=1))])
+    got = {(r["window_start"], r["food_item"]): r["count"] for r in s.window_demand.read().collect()}
+    assert got == {(noon, "soup"): 1, (noon + dt.timedelta(minutes=30), "soup"): 1,
+                   (noon + dt.timedelta(minutes=25), "tea"): 1, (noon + dt.timedelta(minutes=22), "soup"): 1}
