@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse import schemas
@@ -54,8 +55,13 @@ def spread_partitions(df: DataFrame) -> int | None:
     partitions as the default parallelism (a few row groups) is worth
     redistributing before costly per-row work.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return slots if df.rdd.getNumPartitions() * 2 <= slots else None
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Spark Connect sessions expose neither; leave the input as it is.
+        return None
+    return slots if scanned * 2 <= slots else None
 
 
 def spread(df: DataFrame) -> DataFrame:
