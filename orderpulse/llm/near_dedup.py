@@ -13,6 +13,7 @@
    most buckets.  What these links do not join is compared among itself, so
    that no link between different texts is lost although a group of near
    copies is not expanded into all its pairs.
+   Outlines of 2,048 bits rule out most of those pairs beforehand.
 5. Every link is verified on the whole texts by exact weighted Jaccard
    similarity.
 """
@@ -21,11 +22,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.components import connected
@@ -36,13 +39,16 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 4
 SAMPLES = BANDS * BAND_ROWS
-#: Agreeing samples below which a pair is not verified: a pair at 0.8 has 38.4 on average, and fewer in 1 of 2,000 cases.
+#: Agreeing samples below which a pair is not verified: a pair at 0.8 has 38.4 on average, and fewer than this in 1 of 2,000 cases.
 AGREEING = 29
 #: Document frequencies are counted per bucket of shingle hashes.
 FREQUENCY_BUCKETS = 1 << 18
 #: Shingles in a smaller share of documents than this all weigh the same.
 COMMON_SHARE = 0.25
 DRAWS = 1 << 16
+OUTLINE_BITS = 2048
+#: Shingles that a task keeps while it compares texts, so that a hub is read once.
+REMEMBERED = 4_000_000
 
 
 @lru_cache(maxsize=1)
@@ -179,32 +185,74 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.reshape(-1)))
 
 
+def bodies(keys: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the given text keys, each once; no other text is joined to anything."""
+    named = texts.select("text_key", "row_key").join(keys, "text_key", "left_semi")
+    return stored(docs.select("row_key", "text").join(named, "row_key").select("text_key", "text")
+                  .dropDuplicates(["text_key"]), "texts")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, common: dict[int, float]) -> DataFrame:
     """Those of ``pairs`` (text keys a, b) whose texts reach ``SIMILARITY``, with their similarity.
 
     Texts of documents that stand in no pair are dropped before anything is joined to them.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(i, 128) for i in range(0, whole.num_rows, 128)):
+        known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+        size = 0
+        for batch in batches:
+            found = []
+            for a, b, *bodies_ab in zip(*(batch.column(i) for i in range(4))):
                 sides = []
-                for column in (batch.column(2), batch.column(3)):
-                    shingles, at = _shingles(column)
-                    sides.append([weighted(shingles[i:j], common) for i, j in zip(at[:-1], at[1:])])
-                found = pa.array([similarity(a, b) for a, b in zip(*sides)], pa.float64())
-                keep = pa.array(np.asarray(found) >= SIMILARITY)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found],
-                                                 names=["a", "b", "similarity"]).filter(keep)
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    named = texts.select("text_key", "row_key").join(wanted, "text_key", "left_semi")
-    bodies = stored(docs.select("row_key", "text").join(named, "row_key").select("text_key", "text"), "texts")
-    left = bodies.select(F.col("text_key").alias("a"), F.col("text").alias("text_a"))
-    right = bodies.select(F.col("text_key").alias("b"), F.col("text").alias("text_b"))
+                for key, body in zip((a.as_py(), b.as_py()), bodies_ab):
+                    if key not in known:
+                        if size > REMEMBERED:
+                            known, size = {}, 0
+                        known[key] = weighted(_shingles(pa.array([body.as_py()]))[0], common)
+                        size += len(known[key][0])
+                    sides.append(known[key])
+                found.append(similarity(*sides))
+            found = pa.array(found, pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found],
+                                             names=["a", "b", "similarity"]).filter(pc.greater_equal(found, SIMILARITY))
+
+    wanted = bodies(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), docs, texts)
+    left = wanted.select(F.col("text_key").alias("a"), F.col("text").alias("text_a"))
+    right = wanted.select(F.col("text_key").alias("b"), F.col("text").alias("text_b"))
     return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a binary, b binary, similarity double"))
 
 
+def outlines(wanted: DataFrame, common: dict[int, float]) -> DataFrame:
+    """Per text its weight and an outline that bounds how much two texts differ.
+
+    Each distinct shingle flips one of ``OUTLINE_BITS`` bits.  Two outlines
+    differ in no more bits than there are shingles in only one of the texts,
+    so pairs that differ too much are told apart without their texts.
+    Shingles that weigh less than 1 are left out, which keeps the bound true
+    for weighted texts.
+    """
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, at = _shingles(batch.column(1))
+            weights, rows = [], np.zeros((batch.num_rows, OUTLINE_BITS // 64), np.int64)
+            for k, (i, j) in enumerate(zip(at[:-1], at[1:])):
+                distinct, each = weighted(shingles[i:j], common)
+                weights.append(each.sum())
+                bits = (distinct[each >= 1] >> np.uint64(32)).astype(np.int64) % OUTLINE_BITS
+                flipped = (np.bincount(bits, minlength=OUTLINE_BITS) & 1).astype(np.uint8)
+                rows[k] = np.packbits(flipped).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64()), _lists(rows)],
+                                             names=["text_key", "weight", "outline"])
+
+    return wanted.select("text_key", "text").mapInArrow(draw, "text_key binary, weight double, outline array<bigint>")
+
+
+def _differing(a: str, b: str) -> Column:
+    words = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(OUTLINE_BITS // 64)]
+    return reduce(add, words)
+
+
 def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` that agree in enough samples to be worth verifying."""
     a = texts.select(F.col("text_key").alias("a"), F.col("samples").alias("samples_a"))
@@ -213,7 +261,7 @@ def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _agreeing(a: str, b: str):
+def _agreeing(a: str, b: str) -> Column:
     same = F.zip_with(a, b, lambda x, y: x == y)
     return F.size(F.filter(same, lambda x: x))
 
@@ -254,16 +302,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     main = (placed.join(hubs.withColumnRenamed("hub", "text_key"), ["bucket", "text_key"])
             .select("bucket", F.col("root").alias("main"), F.col("text_key").alias("hub")))
     # Members that their bucket's hub did not reach, against all members in other groups.
-    placed = stored(placed.join(main, "bucket").where("text_key != hub")
-                    .join(texts.select("text_key", "samples"), "text_key"), "placed")
-    apart = placed.where("root != main").select(
-        "bucket", F.col("text_key").alias("a"), F.col("root").alias("root_a"), F.col("samples").alias("samples_a"))
-    others = placed.select("bucket", F.col("text_key").alias("b"), F.col("root").alias("root_b"),
-                           F.col("samples").alias("samples_b"), "main")
-    missed = apart.join(others, (apart["bucket"] == others["bucket"]) & (F.col("root_a") != F.col("root_b"))
-                        & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b")))
-                        & (_agreeing("samples_a", "samples_b") >= AGREEING))
-    missed = stored(missed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    placed = stored(placed.join(main, "bucket").where("text_key != hub"), "placed")
+    split = placed.where("root != main").select("bucket").distinct()
+    placed = placed.join(split, "bucket", "left_semi")
+    outlined = outlines(bodies(placed.select("text_key").distinct(), docs, texts), common)
+    placed = placed.join(stored(outlined.join(texts.select("text_key", "samples", "bands"), "text_key"), "outlines"),
+                         "text_key")
+    apart, others = (placed.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in
+                                               ("text_key", "root", "main", "weight", "outline", "samples", "bands")])
+                     for side in "ab")
+    # The similarity is (sum of weights - difference) / (sum of weights + difference).
+    widest = (F.col("weight_a") + F.col("weight_b")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    missed = apart.where("root_a != main_a").join(others, "bucket").where(
+        (F.col("root_a") != F.col("root_b"))
+        & ((F.col("root_b") == F.col("main_b")) | (F.col("text_key_a") < F.col("text_key_b")))
+        & (_differing("outline_a", "outline_b") <= widest)
+        # A pair that meets in several buckets counts in the first.
+        & (F.array_intersect("bands_a", "bands_b")[0] == F.col("bucket"))
+        & (_agreeing("samples_a", "samples_b") >= AGREEING))
+    missed = stored(missed.select(F.least("text_key_a", "text_key_b").alias("a"),
+                                  F.greatest("text_key_a", "text_key_b").alias("b")), "pairs")
     if not missed.isEmpty():
         roots = connected(stored(links.unionByName(verified(missed, docs, texts, common)), "links"))
 
