@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderpulse.session import fresh_folder
 
@@ -21,3 +22,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without_dropped(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``docs`` without those whose id ``decisions`` (doc_id, kept) keeps in no row.
+
+    Only ids are joined, so all columns stay as they are.
+    """
+    gone = (decisions.groupBy(F.col("doc_id").alias("gone_id")).agg(F.max("kept").alias("kept"))
+            .where("not kept").select("gone_id"))
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
