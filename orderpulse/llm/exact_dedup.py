@@ -80,6 +80,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
                           F.col("doc_id").alias("keep_id")))
     groups = (rows.groupBy("ids", "digests").agg(best.alias("best"), F.count("*").alias("group_size"))
               .select("ids", "digests", "best.keep_id", "group_size"))
+    # Read back from files, the groups are shuffled by themselves, which lets Spark split a large group in the join.
+    groups = stored(groups, "groups")
     return (rows.join(groups, ["ids", "digests"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))
