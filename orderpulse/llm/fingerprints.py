@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from orderpulse.llm.word_hashes import shingles_of
+from orderpulse.llm.word_hashes import in_slices, shingles_of
 
 #: Share of all shingle hashes that is kept.
 KEPT = 0.25
@@ -53,7 +53,7 @@ def likeness(a: str, b: str) -> float:
 @F.arrow_udf(StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """Column function: the fingerprint of each text."""
-    return pa.array(sketches(texts), pa.string())
+    return pa.array([sketch for part in in_slices(texts) for sketch in sketches(part)], pa.string())
 
 
 @F.arrow_udf(DoubleType())

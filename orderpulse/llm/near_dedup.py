@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.components import connected
 from orderpulse.llm.tables import corpus_table, stored
-from orderpulse.llm.word_hashes import hash_shingles, hash_words, find_words, mixed, text_bytes
+from orderpulse.llm.word_hashes import hash_shingles, hash_words, find_words, in_slices, mixed, text_bytes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -119,10 +119,11 @@ def common_shingles(docs: DataFrame) -> dict[int, float]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(FREQUENCY_BUCKETS, np.int64), 0
         for batch in batches:
-            shingles, at = _shingles(batch.column(0))
-            bucket = (shingles % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)
-            for i, j in zip(at[:-1], at[1:]):
-                seen[np.unique(bucket[i:j])] += 1
+            for part in in_slices(batch.column(0)):
+                shingles, at = _shingles(part)
+                bucket = (shingles % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)
+                for i, j in zip(at[:-1], at[1:]):
+                    seen[np.unique(bucket[i:j])] += 1
             n += batch.num_rows
         # A bucket that is rare in this task may be common elsewhere, so all counts are passed on.
         used = np.flatnonzero(seen)
@@ -233,7 +234,7 @@ def outlines(wanted: DataFrame, common: dict[int, float]) -> DataFrame:
     for weighted texts.
     """
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 256) for whole in batches for i in range(0, whole.num_rows, 256)):
             shingles, at = _shingles(batch.column(1))
             weights, rows = [], np.zeros((batch.num_rows, OUTLINE_BITS // 64), np.int64)
             for k, (i, j) in enumerate(zip(at[:-1], at[1:])):

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.labelled import labelled_sample
 from orderpulse.llm.tables import corpus_table
-from orderpulse.llm.word_hashes import CASELESS_VALUES, NOT_ALPHANUMERIC, find_words, hash_words, mixed, text_bytes
+from orderpulse.llm.word_hashes import (CASELESS_VALUES, NOT_ALPHANUMERIC, find_words, hash_words, in_slices, mixed,
+                                         text_bytes)
 
 TRAINING_DOCUMENTS = 12_000
 #: Bytes of a word's beginning that count as a feature of their own.
@@ -144,8 +145,10 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     """Fit to at most ``most`` labelled documents (label column ``toxic``, 0 or 1)."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, at = features(batch.column(0))
-            lists = [np.unique(found[i:j]).view(np.int64) for i, j in zip(at[:-1], at[1:])]
+            lists = []
+            for part in in_slices(batch.column(0)):
+                found, at = features(part)
+                lists += [np.unique(found[i:j]).view(np.int64) for i, j in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(lists, pa.list_(pa.int64()))],
                                              names=["label", "features"])
 
@@ -160,7 +163,7 @@ def severity(docs: DataFrame, model: Severity, text_column: str = "text"):
     """A column with each text's chances of reaching grade 1, 2, ...; empty and null texts hold nothing toxic."""
     @F.arrow_udf("array<double>")
     def grade(texts: pa.Array) -> pa.Array:
-        reached = model.at_least(texts)
+        reached = np.concatenate([np.zeros((0, len(model.thresholds))), *map(model.at_least, in_slices(texts))])
         offsets = np.arange(0, reached.size + 1, reached.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(reached.reshape(-1), pa.float64()))
 

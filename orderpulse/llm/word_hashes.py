@@ -8,6 +8,7 @@ word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -45,6 +46,11 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def in_slices(column: pa.Array, rows: int = 256) -> Iterator[pa.Array]:
+    """Parts of a batch, so that the working memory follows a few texts and not the size of a batch."""
+    return (column.slice(i, rows) for i in range(0, len(column), rows))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and where each text starts (one more entry for the end).
 
