@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderpulse.functions.text import JSON_WHITESPACE, strip_outer
+from orderpulse.functions.text import strip_outer
 
 ABSENT = "absent"
 NULL = "null"
@@ -27,19 +27,21 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def parse(value: Column) -> Column:
-    """Parse message text; SQL null when it is not valid JSON."""
-    return F.try_parse_json(value)
+def parse_framed(value: Column) -> Column:
+    """Parse message text as the first of two array elements; SQL null when that is not valid JSON.
 
+    Spark's parser stops after the first complete value and ignores what
+    follows.  The second element, a hash of the text itself, is only found
+    where it belongs if the text is exactly one JSON value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
 
-def looks_like_object(value: Column) -> Column:
-    """True when the text is framed as one JSON object.
 
-    Spark's parser stops after the first complete value, so text such as
-    '{"a":1} x' would otherwise pass as an object.
-    """
-    trimmed = F.btrim(value, F.lit(JSON_WHITESPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def sole_object(framed: Column, value: Column) -> Column:
+    """The message of :func:`parse_framed` if it is one JSON object and nothing else, else SQL null."""
+    first = F.try_variant_get(framed, "$[0]", "variant")
+    whole = F.try_variant_get(framed, "$[1]", "bigint") == F.xxhash64(value)
+    return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def field(v: Column, key: str) -> Column:
@@ -110,4 +112,4 @@ def strict_string(x: Column, k: Column) -> Column:
 def wall_clock_time(text: Column) -> Column:
     """A 'yyyy-MM-dd HH:mm:ss' string as TIMESTAMP_NTZ; null when it does not match."""
     return F.when(text.rlike(TIMESTAMP_TEXT),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+                  text.try_cast("timestamp_ntz"))

@@ -1,43 +1,17 @@
-"""Heavy dishes in bounded memory, with Misra-Gries summaries.
+"""Heavy dishes in bounded memory, with Spark's mergeable frequent-items sketch.
 
-A summary with ``k`` counters under-counts any item by at most
-``(N - total kept) / (k + 1)`` where N is the number of items it has seen,
-and summaries merge by adding counters and pruning back to ``k`` (subtract
-the (k+1)-th largest counter, drop what is not positive) without losing that
-bound (Agarwal et al., "Mergeable summaries", PODS 2012).
-
-Summaries are built and merged in three streaming passes of the same
-function, each keeping at most ``k`` counters per group plus one Arrow batch:
-
-1. every input task summarizes its own rows;
-2. the task summaries are spread by (group, hash of item) over ``salts``
-   tasks and merged there, so a hot group is split ``salts`` ways;
-3. the results are gathered per group and merged once more.
-
-The last task of a group receives at most ``salts * k`` counters, however
-many rows or input tasks there are.  Each pass also carries the number of
-rows each group has seen, so thresholds relative to a group's size need no
-second pass over the input.
+A sketch that tracks ``t`` items is off by at most 3.5 / t of the rows it has
+seen, whatever their number.  Every task keeps one sketch per group, and only
+sketches are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# gk/ik are the group and item text ('' when null), gn/inull flag a null
-# group or item.  A row with is_total holds the group's row count in c and
-# its lowest non-null item in ik (inull when the group has none).
-SUMMARY_SCHEMA = "gk string, gn boolean, ik string, inull boolean, is_total boolean, c long"
-_GROUP = ["gk", "gn"]
-_KEY = ["gk", "gn", "ik", "inull"]
-ALL = ""
-DEFAULT_SALTS = 32
-
 # Dish-level guarantees: every dish with at least LIST_SHARE of the orders is
 # listed, none below MAY_LIST_SHARE is, and counts are off by at most ERROR_SHARE.
 LIST_SHARE = 0.01
@@ -47,97 +21,13 @@ ERROR_SHARE = 0.001
 CITY_ERROR_SHARE = 0.01
 
 
-def counters_for(error_share: float) -> int:
-    """Counters needed so that N / (k + 1) stays below ``error_share * N``."""
-    return int(math.ceil(1.0 / error_share))
-
-
-def prune(summary: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Merge duplicate counters and keep at most ``k`` per group.
-
-    ``summary`` has the gk, gn, ik, inull and c columns of counter rows.
-    """
-    summary = summary.groupby(_KEY, as_index=False, sort=False)["c"].sum()
-    sizes = summary.groupby(_GROUP)["c"].transform("size")
-    big = sizes > k
-    if not big.any():
-        return summary
-    over = summary[big].copy()
-    rank = over.groupby(_GROUP)["c"].rank(method="first", ascending=False)
-    cut = over[rank == k + 1][_GROUP + ["c"]].rename(columns={"c": "_cut"})
-    over = over.merge(cut, on=_GROUP, how="left")
-    over["c"] = over["c"] - over["_cut"]
-    return pd.concat([summary[~big], over[over["c"] > 0].drop(columns="_cut")], ignore_index=True)
-
-
-def merge_totals(totals: pd.DataFrame) -> pd.DataFrame:
-    """One total row per group: rows seen (c) and the lowest non-null item (ik; inull if none)."""
-    count = totals.groupby(_GROUP, as_index=False, sort=False)["c"].sum()
-    lowest = totals[~totals["inull"].astype(bool)].groupby(_GROUP, as_index=False, sort=False)["ik"].min()
-    out = count.merge(lowest, on=_GROUP, how="left")
-    out["inull"] = out["ik"].isna()
-    out["ik"] = out["ik"].fillna("")
-    return out
-
+def tracked_for(error_share: float) -> int:
+    """Items to track so that counts are off by at most ``error_share`` of all rows."""
+    return math.ceil(3.5 / error_share)
 
-def _summarize(k: int, raw: bool):
-    """A mapInPandas function merging its rows into one summary per group.
 
-    ``raw`` input has one counter row per input row, from which the group
-    totals are taken; later passes read the total rows of earlier summaries.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.DataFrame({"gk": pd.Series(dtype=object), "gn": pd.Series(dtype=bool),
-                                 "ik": pd.Series(dtype=object), "inull": pd.Series(dtype=bool),
-                                 "c": pd.Series(dtype="int64")})
-        totals = counters.copy()
-        for batch in batches:
-            is_total = batch["is_total"].astype(bool)
-            seen = batch.loc[~is_total, _KEY + ["c"]]
-            new_totals = seen if raw else batch.loc[is_total, _KEY + ["c"]]
-            totals = merge_totals(pd.concat([totals, new_totals], ignore_index=True))
-            counters = prune(pd.concat([counters, seen], ignore_index=True), k)
-        columns = ["gk", "gn", "ik", "inull", "is_total", "c"]
-        out = pd.concat([counters.assign(is_total=False)[columns],
-                         totals.assign(is_total=True)[columns]], ignore_index=True)
-        yield out.astype({"c": "int64", "gn": bool, "inull": bool, "is_total": bool})
-    return summarize
-
-
-def _text(col: Column) -> tuple[Column, Column]:
-    text = col.cast("string")
-    return F.coalesce(text, F.lit("")), text.isNull()
-
-
-def summaries(rows: DataFrame, group: str | None, item: str, k: int,
-              salts: int = DEFAULT_SALTS) -> DataFrame:
-    """The merged summary rows (SUMMARY_SCHEMA) of ``item`` per ``group``: at most k counters each."""
-    gk, gn = _text(F.col(group)) if group else (F.lit(ALL), F.lit(False))
-    ik, inull = _text(F.col(item))
-    pairs = rows.select(gk.alias("gk"), gn.alias("gn"), ik.alias("ik"), inull.alias("inull"),
-                        F.lit(False).alias("is_total"), F.lit(1).cast("bigint").alias("c"))
-    per_task = pairs.mapInPandas(_summarize(k, raw=True), SUMMARY_SCHEMA)
-    merge = _summarize(k, raw=False)
-    salt = F.pmod(F.xxhash64("ik", "inull"), F.lit(salts))
-    per_salt = per_task.repartition("gk", "gn", salt).mapInPandas(merge, SUMMARY_SCHEMA)
-    return per_salt.repartition("gk", "gn").mapInPandas(merge, SUMMARY_SCHEMA)
-
-
-def _restore(summary: DataFrame) -> DataFrame:
-    return summary.select(
-        F.when(~F.col("gn"), F.col("gk")).alias("g"), "gn",
-        F.when(~F.col("inull"), F.col("ik")).alias("item"), "is_total", "c")
-
-
-def misra_gries(rows: DataFrame, group: str | None, item: str, k: int,
-                salts: int = DEFAULT_SALTS) -> DataFrame:
-    """(g, item, c): merged Misra-Gries counters of ``item`` per ``group`` (at most k per group).
-
-    ``group`` None summarizes the whole input as one group.  Null groups and
-    null items are counted like any other value.
-    """
-    out = _restore(summaries(rows, group, item, k, salts))
-    return out.where(~F.col("is_total")).select("g", "item", "c")
+def _top_k(column: str, k: int, tracked: int) -> Column:
+    return F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked))
 
 
 def approx_food_trends(clean: DataFrame, error_share: float = ERROR_SHARE,
@@ -145,40 +35,27 @@ def approx_food_trends(clean: DataFrame, error_share: float = ERROR_SHARE,
                        may_list_share: float = MAY_LIST_SHARE) -> DataFrame:
     """(food_item, approx_count) for the heavy dishes.
 
-    With k = 1/error_share counters an estimate is at most error_share * N
-    below the truth and never above it.  Listing the estimates at or above
-    the midpoint of the two shares lists every dish at ``list_share`` and
-    none below ``may_list_share``.  N comes with the summary itself.
+    Listing the estimates at or above the midpoint of the two shares lists
+    every dish at ``list_share`` and none below ``may_list_share``.
     """
-    k = counters_for(error_share)
-    cut_share = (list_share - error_share + may_list_share) / 2.0
-    summary = _restore(summaries(clean, None, "food_item", k))
-    # One row per group and the summary holds at most k counters per group,
-    # so this window and the comparison stay within one small task.
-    n = F.max(F.when(F.col("is_total"), F.col("c"))).over(Window.partitionBy("gn", "g"))
-    return (summary.select("*", n.alias("_n"))
-            .where(~F.col("is_total") & (F.col("c") >= F.lit(cut_share) * F.col("_n")))
-            .select(F.col("item").alias("food_item"), F.col("c").cast("bigint").alias("approx_count")))
+    most = math.ceil(1 / may_list_share) + 1
+    top = clean.agg(_top_k("food_item", most, max(most, tracked_for(error_share))).alias("top"),
+                    F.count(F.lit(1)).alias("n"))
+    cut = F.col("n") * ((list_share + may_list_share) / 2)
+    return (top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= cut)
+            .select(F.col("t.item").alias("food_item"), F.col("t.count").cast("bigint").alias("approx_count")))
 
 
 def approx_top_food_per_city(clean: DataFrame, error_share: float = CITY_ERROR_SHARE) -> DataFrame:
     """(city, top_food, approx_count): the dish with the highest estimate in each city.
 
-    Every city with clean orders has a row.  A city whose counters were all
-    pruned has no dish above error_share of its orders, so any of its dishes
-    (the lowest name, carried by the summary) is within the bound, with
-    estimate 0.  The summary has at most k + 1 rows per city, so the final
-    grouping is small whatever the feed's size.
+    Every city with clean orders has a row.  Where the sketch names no dish,
+    none is above ``error_share`` of the orders, so any dish is within the
+    bound; the lowest name is given, with estimate 0.
     """
-    k = counters_for(error_share)
-    summary = _restore(summaries(clean, "location", "food_item", k))
-    counter = ~F.col("is_total")
-    per_city = summary.groupBy("gn", "g").agg(
-        F.min_by(F.struct(F.col("item"), F.col("c")),
-                 F.when(counter, F.struct(-F.col("c"), F.col("item")))).alias("_b"),
-        F.max(F.when(F.col("is_total"), F.col("item"))).alias("_lowest"))
-    found = F.col("_b").isNotNull()
-    return per_city.select(
-        F.col("g").alias("city"),
-        F.when(found, F.col("_b.item")).otherwise(F.col("_lowest")).alias("top_food"),
-        F.when(found, F.col("_b.c")).otherwise(F.lit(0)).cast("bigint").alias("approx_count"))
+    top = _top_k("food_item", 1, tracked_for(error_share))
+    best = F.get("top", F.lit(0))
+    return (clean.groupBy("location").agg(top.alias("top"), F.min("food_item").alias("lowest"))
+            .select(F.col("location").alias("city"),
+                    F.when(best.isNull(), F.col("lowest")).otherwise(best["item"]).alias("top_food"),
+                    F.coalesce(best["count"], F.lit(0)).cast("bigint").alias("approx_count")))

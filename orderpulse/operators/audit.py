@@ -1,10 +1,7 @@
 """Ingest checks: outcome counts, reconciliation and resent messages.
 
-Resends are found in two steps.  Every value is first reduced to a 64-bit
-hash, and only hashes seen more than once are candidates.  Only the
-candidate rows (a few percent of the feed) move their full text through the
-shuffle that compares values exactly, so a hash collision can never merge
-two different texts.
+Resends are found by the SHA-256 digest of a message's text, so shuffles carry
+32 bytes per message and never the text.
 """
 
 from __future__ import annotations
@@ -34,18 +31,12 @@ def outcome_counts(validated: DataFrame) -> DataFrame:
         F.when(total > 0, F.col("messages") / total).otherwise(F.lit(0.0)).cast("double").alias("share"))
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Non-null lines whose value hash occurs more than once, with the hash."""
-    hashed = lines.where(F.col("value").isNotNull()).select("seq", "value", F.xxhash64("value").alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
-    return hashed.join(repeated, "_h", "left_semi")
-
-
 def repeated_messages(lines: DataFrame) -> DataFrame:
     """(seq, first_seq) for each line whose exact text appeared at a smaller seq."""
-    cand = _candidates(lines)
-    first = cand.groupBy("_h", "value").agg(F.min("seq").alias("first_seq"))
-    return (cand.join(first, ["_h", "value"]).where(F.col("seq") > F.col("first_seq"))
+    digests = lines.where(F.col("value").isNotNull()).select(
+        "seq", F.unhex(F.sha2("value", 256)).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_n"))
+    return (digests.join(first.where("_n > 1"), "digest").where(F.col("seq") > F.col("first_seq"))
             .select("seq", "first_seq"))
 
 

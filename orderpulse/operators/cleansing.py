@@ -69,8 +69,8 @@ def parsed_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     apply_required_conf(lines.sparkSession)
     value = F.col("value")
-    v = F.when(J.looks_like_object(value), J.parse(value))
-    parsed = lines.select("seq", "value", *keep, v.alias("_v"))
+    framed = lines.select("seq", "value", *keep, J.parse_framed(value).alias("_framed"))
+    parsed = framed.select("seq", "value", *keep, J.sole_object(F.col("_framed"), value).alias("_v"))
     members = parsed.select(
         "seq", "value", *keep,
         F.col("_v").isNotNull().alias("is_object"),

@@ -79,7 +79,8 @@ def top_food_by_city(demand: DataFrame) -> DataFrame:
 
 
 def running_count(df: DataFrame, keys: list[str], out: str, order_col: str = "seq",
-                  seq_block: int = DEFAULT_SEQ_BLOCK, base: DataFrame | None = None) -> DataFrame:
+                  seq_block: int = DEFAULT_SEQ_BLOCK, base: DataFrame | None = None,
+                  rows: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = rows with the same ``keys`` and ``order_col`` at most this row's.
 
     Each key's rows are cut into blocks of ``seq_block`` consecutive arrival
@@ -90,31 +91,27 @@ def running_count(df: DataFrame, keys: list[str], out: str, order_col: str = "se
     ``base`` (the ``keys`` plus ``_base``) holds counts from before ``df``
     started, such as the totals of earlier stream batches; they are added
     per block, so the rows themselves still meet only the block table.
+    ``rows`` are the same rows as ``df`` before other columns were joined to
+    them; block sizes are counted there.
+
+    Keys are compared as one struct: that matches null keys with each other
+    and lets the join use the partitioning of the window before it.
     """
-    block = F.floor(F.col(order_col) / F.lit(seq_block)).cast("bigint")
-    tagged = df.withColumn("_block", block)
-    part = [*keys, "_block"]
-    local = tagged.withColumn(
+    key, block = F.struct(*keys), F.floor(F.col(order_col) / F.lit(seq_block)).cast("bigint")
+    local = df.withColumn("_key", key).withColumn("_block", block).withColumn(
         "_local", F.count(F.lit(1)).over(
-            Window.partitionBy(*part).orderBy(order_col)
+            Window.partitionBy("_key", "_block").orderBy(order_col)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sizes = tagged.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = (df if rows is None else rows).groupBy(key.alias("_key"), block.alias("_block")).agg(
+        F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.partitionBy("_key").orderBy("_block")
+                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     if base is not None:
-        sizes = sizes.join(base.select(*keys, "_base"),
-                           on=[sizes[k].eqNullSafe(base[k]) for k in keys], how="left") \
-                     .select(*[sizes[k] for k in keys], "_block", "_size", "_base")
-    else:
-        sizes = sizes.withColumn("_base", F.lit(0).cast("bigint"))
-    renamed = [f"_key{i}" for i in range(len(part))]
-    offsets = sizes.select(
-        *[F.col(c).alias(r) for c, r in zip(part, renamed)],
-        (F.coalesce(F.col("_base"), F.lit(0)) + F.coalesce(F.sum("_size").over(
-            Window.partitionBy(*keys).orderBy("_block")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_offset"))
-    cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(part, renamed)]
-    joined = local.join(offsets, on=cond, how="inner")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
+        sizes = sizes.join(base.select(key.alias("_key"), "_base"), "_key", "left")
+        before = before + F.coalesce("_base", F.lit(0))
+    offsets = sizes.select("_key", "_block", before.alias("_offset"))
+    return local.join(offsets, ["_key", "_block"]).select(
+        *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
 
 
 def running_counts(clean: DataFrame, seq_block: int = DEFAULT_SEQ_BLOCK,
@@ -134,9 +131,9 @@ def running_counts(clean: DataFrame, seq_block: int = DEFAULT_SEQ_BLOCK,
     with_food = running_count(rows, ["food_item"], "food_count", seq_block=seq_block,
                               base=base(FOOD, ["food_item"]))
     with_rest = running_count(with_food, ["restaurant_id"], "restaurant_count", seq_block=seq_block,
-                              base=base(RESTAURANT, ["restaurant_id"]))
+                              base=base(RESTAURANT, ["restaurant_id"]), rows=rows)
     return running_count(with_rest, ["location", "food_item"], "city_food_count", seq_block=seq_block,
-                         base=base(CITY_FOOD, ["location", "food_item"]))
+                         base=base(CITY_FOOD, ["location", "food_item"]), rows=rows)
 
 
 def running_counts_long(running: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Length of a time written yyyy-MM-dd HH:mm:ss.
+EVENT_TIME_LENGTH = 19
 
 
 def encode_orders(orders: DataFrame, time_col: str = "ordered_at") -> DataFrame:
     """One JSON object text per row with the six order keys; SQL null is written as null."""
+    # The text of a zoneless time is its wall-clock time in every session time zone.
+    time = F.substring(F.col(time_col).cast("timestamp_ntz").cast("string"), 1, EVENT_TIME_LENGTH)
     body = F.struct(
         F.col("order_id"), F.col("user_id"), F.col("food_item"), F.col("restaurant_id"),
-        F.col("location"), F.date_format(F.col(time_col), EVENT_TIME_FORMAT).alias("timestamp"))
+        F.col("location"), time.alias("timestamp"))
     return orders.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 

@@ -159,21 +159,3 @@ def insights_json(document: DataFrame) -> DataFrame:
     """The document as JSON text, null members written as null."""
     return document.select(
         F.to_json(F.struct(*document.columns), {"ignoreNullFields": "false"}).alias("document"))
-
-
-def flatten_insights(document: DataFrame) -> DataFrame:
-    """One row per city of the document with the scalar members repeated.
-
-    A flat view for tools that cannot read nested rows.
-    """
-    return document.select(
-        F.col("high_demand_food.food_item").alias("top_food_item"),
-        F.col("high_demand_food.count").alias("top_food_count"),
-        F.col("overloaded_restaurant.restaurant_id").alias("overloaded_restaurant_id"),
-        F.col("overloaded_restaurant.order_count").alias("overloaded_order_count"),
-        F.col("prediction"),
-        F.col("load_balancing.from").alias("from_restaurant"),
-        F.col("load_balancing.to").alias("to_restaurant"),
-        F.col("load_balancing.message").alias("message"),
-        F.explode_outer("city_wise_demand").alias("c"),
-    ).select("*", "c.city", "c.top_food", "c.count").drop("c")

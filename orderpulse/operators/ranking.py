@@ -3,7 +3,9 @@
 ``global_position`` numbers rows 1, 2, ... in a total order without moving
 every row into one task: rows are range-partitioned on the sort keys, each
 partition numbers its own rows, and a tiny table of partition sizes gives
-each partition its starting offset.
+each partition its starting offset.  The partitioned rows are written first:
+range bounds come from a sample, and two plans over the same rows may draw
+different ones.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.session import fresh_folder
+
 _PID = "_range_part"
 _LOCAL = "_local_pos"
 
@@ -25,6 +29,9 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     spark = df.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    path = fresh_folder(spark, "ranged")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order)))
     # One row per range partition: at most ``n`` rows, so a single-task
     # window and a broadcast are bounded by the partition count, not the data.

@@ -16,22 +16,8 @@ from orderpulse.session import fresh_folder
 from orderpulse.sources import tables
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's lines, spread over all task slots when the table has few splits.
-
-    Parsing is the costly step of every feed job, so it should run on every
-    slot; a large feed already has far more splits than slots.
-    """
-    return tables.spread(tables.raw_lines(spark, folder))
-
-
-def _scanned_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's lines as scanned, for jobs that do not parse every message."""
-    return tables.raw_lines(spark, folder)
-
-
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleansing.clean_orders(_lines(spark, folder))
+    return cleansing.clean_orders(tables.raw_lines(spark, folder))
 
 
 def write_and_read(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -51,27 +37,27 @@ def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects, written to their own table and read back."""
-    return write_and_read(cleansing.rejected_orders(_lines(spark, folder)), "rejected_orders")
+    return write_and_read(cleansing.rejected_orders(tables.raw_lines(spark, folder)), "rejected_orders")
 
 
 def decode_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return cleansing.decode_orders(_lines(spark, folder))
+    return cleansing.decode_orders(tables.raw_lines(spark, folder))
 
 
 def required_fields_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return cleansing.required_fields_filter(_lines(spark, folder))
+    return cleansing.required_fields_filter(tables.raw_lines(spark, folder))
 
 
 def normalize_food(spark: SparkSession, folder: str) -> DataFrame:
-    return cleansing.normalize_food(_lines(spark, folder))
+    return cleansing.normalize_food(tables.raw_lines(spark, folder))
 
 
 def coerce_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return cleansing.coerce_ids(_lines(spark, folder))
+    return cleansing.coerce_ids(tables.raw_lines(spark, folder))
 
 
 def default_location(spark: SparkSession, folder: str) -> DataFrame:
-    return cleansing.default_location(_lines(spark, folder))
+    return cleansing.default_location(tables.raw_lines(spark, folder))
 
 
 def food_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +90,7 @@ def running_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_by_window(spark: SparkSession, folder: str, width: str = "1 minute") -> DataFrame:
     """Clean orders per dish in one-minute windows of arrival time."""
-    lines = tables.spread(tables.order_messages(spark, folder).select("seq", "value", "arrived_at"))
+    lines = tables.order_messages(spark, folder).select("seq", "value", "arrived_at")
     checked = cleansing.validated(lines, keep=("arrived_at",))
     clean = checked.where(F.col("reason").isNull()).select("food_item", "arrived_at")
     return demand.demand_by_window(clean, width)
@@ -123,34 +109,28 @@ def approx_top_food_per_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.outcome_counts(cleansing.validated(_lines(spark, folder)))
+    return audit.outcome_counts(cleansing.validated(tables.raw_lines(spark, folder)))
 
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
+    lines = tables.raw_lines(spark, folder)
     return audit.ingest_reconciliation(lines, cleansing.validated(lines))
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.repeated_messages(_scanned_lines(spark, folder))
+    return audit.repeated_messages(tables.raw_lines(spark, folder))
 
 
 def first_n_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return samples.first_n_orders(_scanned_lines(spark, folder))
+    return samples.first_n_orders(tables.raw_lines(spark, folder))
 
 
 def sample_food_counts_sql(spark: SparkSession, folder: str) -> DataFrame:
-    return samples.sample_food_counts_sql(_scanned_lines(spark, folder))
+    return samples.sample_food_counts_sql(tables.raw_lines(spark, folder))
 
 
 def sample_trending_foods(spark: SparkSession, folder: str) -> DataFrame:
-    return samples.sample_trending_foods(_scanned_lines(spark, folder))
-
-
-def all_long_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The three clean-order totals in long form."""
-    return demand.long_counts(_clean(spark, folder)).select(
-        "dimension", "location", "food_item", "restaurant_id", F.col("count").cast("bigint"))
+    return samples.sample_trending_foods(tables.raw_lines(spark, folder))
 
 
 # DuckDB statements of the feed jobs, used to check them.  They parse each

@@ -3,7 +3,7 @@
 Each job starts a serving store in a fresh folder, seeds it with the stored
 tables it needs, applies the messages once and returns the updated table.
 Applying the same messages again adds nothing, since the store records the
-highest offset applied per topic partition.
+ranges of offsets it has applied.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and of the relations the jobs produce."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, LongType, IntegerType, StringType, StructField,
+    ArrayType, LongType, IntegerType, StringType, StructField,
     StructType, TimestampNTZType,
 )
 
@@ -78,5 +78,3 @@ INSIGHTS = StructType([
     StructField("load_balancing",
                 _schema(("from", LongType()), ("to", LongType()), ("message", StringType())), True),
 ])
-
-NO_DATA = BooleanType()

@@ -10,9 +10,11 @@ batch overwrites only its own folders, so a replayed batch (same id, same
 input) replaces what it wrote before and is never counted twice.  Reading
 "before batch n" gives the table a replay of batch n must start from.
 
-Readers start from the newest full copy and add only the deltas after it, so
-the cost of a read follows the table size and the snapshot interval, not the
-number of batches ever written.
+Readers start from the newest full copy and add only the deltas after it.
+A full copy is built from the one before, so a replayed batch never reads
+the folder it overwrites.  After each full copy, what this table object wrote
+before the previous one is deleted: nothing reads it any more, and a replay
+of the latest batch still finds its start.
 """
 
 from __future__ import annotations
@@ -36,19 +38,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Ids of ``batch=<n>`` sub-folders of ``folder`` whose write completed."""
+def batch_folders(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the ``batch=<n>`` sub-folders of ``folder``, ascending, by one listing."""
     fs, p = _hadoop_path(spark, folder)
     if not fs.exists(p):
         return []
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH}="):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)
-            if fs.exists(success):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{BATCH}="))
+
+
+def is_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether the write of a batch's folder completed."""
+    return path_exists(spark, f"{folder}/{BATCH}={batch_id}/{SUCCESS}")
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of ``batch=<n>`` sub-folders of ``folder`` whose write completed."""
+    return [b for b in batch_folders(spark, folder) if is_committed(spark, folder, b)]
 
 
 class KeyedTable:
@@ -62,26 +68,40 @@ class KeyedTable:
         self.keys = list(keys)
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
         self.full_every = full_every
+        self._written: set[tuple[str, int]] = set()
 
     # -- layout -----------------------------------------------------------
     def _folder(self, kind: str, batch_id: int | None = None) -> str:
         base = f"{self.path}/{kind}"
         return base if batch_id is None else f"{base}/{BATCH}={batch_id}"
 
-    def _read_folder(self, kind: str) -> DataFrame:
+    def _read_folder(self, kind: str, batches: list[int]) -> DataFrame:
         schema = StructType(list(self.schema.fields) + [StructField(BATCH, LongType(), True)])
-        return (self.spark.read.schema(schema)
-                .option("basePath", self._folder(kind))
-                .parquet(self._folder(kind)))
+        return (self.spark.read.schema(schema).option("basePath", self._folder(kind))
+                .parquet(*[self._folder(kind, b) for b in batches]))
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
     # -- writes -----------------------------------------------------------
+    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(kind, batch_id))
+        self._written.add((kind, batch_id))
+
     def write_full(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table as of ``batch_id``."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(self._folder("full", batch_id))
+        self._write("full", batch_id, rows)
+        older = [b for b in batch_folders(self.spark, self._folder("full"))
+                 if b < batch_id and is_committed(self.spark, self._folder("full"), b)]
+        if older:
+            self._delete_before(older[-1])
+
+    def _delete_before(self, batch_id: int) -> None:
+        """Delete batches below ``batch_id`` that this object wrote itself."""
+        for kind, old in sorted(x for x in self._written if x[1] < batch_id or x == ("delta", batch_id)):
+            fs, path = _hadoop_path(self.spark, self._folder(kind, old))
+            fs.delete(path, True)
+            self._written.discard((kind, old))
 
     def write_batch(self, batch_id: int, rows: DataFrame) -> None:
         """Set the rows in ``rows`` (one per key) as of ``batch_id``.
@@ -89,25 +109,27 @@ class KeyedTable:
         Every ``full_every`` batches the whole table is also written, so that
         later reads start from it.
         """
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(self._folder("delta", batch_id))
+        self._write("delta", batch_id, rows)
         if self.full_every and batch_id > 0 and batch_id % self.full_every == 0:
-            self.write_full(batch_id, self.read(before=batch_id + 1))
+            self.write_full(batch_id, self._read(batch_id + 1, full_before=batch_id))
 
     # -- reads ------------------------------------------------------------
     def read(self, before: int | None = None) -> DataFrame:
         """The table after every batch below ``before`` (all batches when None)."""
         limit = before if before is not None else 1 << 62
-        fulls = [b for b in committed_batches(self.spark, self._folder("full")) if b < limit]
-        deltas = [b for b in committed_batches(self.spark, self._folder("delta")) if b < limit]
-        start = max(fulls) if fulls else None
-        if start is not None:
-            deltas = [b for b in deltas if b > start]
+        return self._read(limit, full_before=limit)
+
+    def _read(self, limit: int, full_before: int) -> DataFrame:
+        fulls = (b for b in reversed(batch_folders(self.spark, self._folder("full"))) if b < full_before)
+        start = next((b for b in fulls if is_committed(self.spark, self._folder("full"), b)), None)
+        deltas = [b for b in batch_folders(self.spark, self._folder("delta"))
+                  if b < limit and (start is None or b > start)
+                  and is_committed(self.spark, self._folder("delta"), b)]
         parts = []
         if start is not None:
-            parts.append(self._read_folder("full").where(F.col(BATCH) == start))
+            parts.append(self._read_folder("full", [start]))
         if deltas:
-            parts.append(self._read_folder("delta").where(F.col(BATCH).isin(deltas)))
+            parts.append(self._read_folder("delta", deltas))
         if not parts:
             return self._empty()
         if len(parts) == 1 and start is not None:

@@ -7,24 +7,23 @@ Four keyed tables hold running totals and the latest row per order:
     city_demand      location, food_item  -> count
     latest_orders    order_id             -> food_item, restaurant_id, location, seq
 
-Applying a batch of messages counts each message at most once.  Messages
-come from a partitioned topic in offset order, so the store keeps, per topic
-partition, the highest offset it has applied (the way a consumer commits
-offsets).  Only messages past that offset are new.  The offset log is
+Applying a batch of messages counts each message at most once, in whatever
+order messages arrive.  The store keeps, per topic partition, the ranges of
+offsets it has applied; only messages outside of them are new.  Offsets
+mostly follow each other, so the ranges are few.  The log of ranges is
 written last: it is the commit marker of a batch.  A batch that fails
 half-way is redone under the same id and overwrites its own partial output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from orderpulse import schemas
 from orderpulse.operators import cleansing, demand
-from orderpulse.sinks.keyed import KeyedTable
-from orderpulse.sources.tables import spread
+from orderpulse.sinks.keyed import KeyedTable, path_exists
 
 FOOD_TRENDS = "food_trends"
 RESTAURANT_LOAD = "restaurant_load"
@@ -36,7 +35,11 @@ ALL_TABLES = (*COUNT_TABLES, LATEST_ORDERS)
 LATEST_WITH_SEQ = StructType(list(schemas.LATEST_ORDERS.fields) + [StructField("seq", LongType(), True)])
 
 APPLIED = StructType([StructField("topic_partition", IntegerType(), True),
-                      StructField("max_offset", LongType(), True)])
+                      StructField("chunk", LongType(), True),
+                      StructField("first_offset", LongType(), True),
+                      StructField("last_offset", LongType(), True)])
+# Ranges end at multiples of this, so that one busy topic partition is looked up in many tasks.
+OFFSET_CHUNK = 1 << 20
 
 LANDED = StructType([
     StructField("seq", LongType(), True),
@@ -48,6 +51,10 @@ LANDED = StructType([
     StructField("location", StringType(), True),
 ])
 
+# The store also keeps where each message came from.
+APPLIED_ROWS = StructType([StructField("topic_partition", IntegerType(), True),
+                           StructField("msg_offset", LongType(), True), *LANDED.fields])
+
 TABLE_LAYOUT = {
     FOOD_TRENDS: (schemas.FOOD_TRENDS, ["food_item"], "count"),
     RESTAURANT_LOAD: (schemas.RESTAURANT_LOAD, ["restaurant_id"], "order_count"),
@@ -91,6 +98,23 @@ def latest_with_seq(clean: DataFrame) -> DataFrame:
         "order_id", "_l.food_item", "_l.restaurant_id", "_l.location", "_l.seq")
 
 
+def offset_ranges(messages: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``applied`` ranges together with the offsets of ``messages``, joined where they touch."""
+    chunk = F.floor(F.col("msg_offset") / OFFSET_CHUNK).cast("bigint").alias("chunk")
+    offsets = messages.select("topic_partition", chunk, "msg_offset").distinct()
+    place = Window.partitionBy("topic_partition", "chunk")
+    new = (offsets.withColumn("_run", F.col("msg_offset") - F.row_number().over(place.orderBy("msg_offset")))
+           .groupBy("topic_partition", "chunk", "_run")
+           .agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")).drop("_run"))
+    ordered = place.orderBy("first_offset", "last_offset")
+    reached = F.max("last_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = (reached.isNull() | (F.col("first_offset") > reached + 1)).cast("int")
+    return (new.unionByName(applied).withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(ordered))
+            .groupBy("topic_partition", "chunk", "_run")
+            .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
+            .select(*APPLIED.fieldNames()))
+
+
 class ServingStore:
     """The serving tables under one folder, plus the applied-offset log and landed batches."""
 
@@ -100,7 +124,7 @@ class ServingStore:
         self.tables = tuple(tables)
         self.keyed = {name: KeyedTable(spark, f"{self.path}/{name}", *TABLE_LAYOUT[name][:2])
                       for name in ALL_TABLES}
-        self.applied = KeyedTable(spark, f"{self.path}/_applied", APPLIED, ["topic_partition"])
+        self.applied = KeyedTable(spark, f"{self.path}/_applied", APPLIED, ["topic_partition", "chunk", "first_offset"])
         self.landed_path = f"{self.path}/_landed"
 
     # -- reads ------------------------------------------------------------
@@ -126,10 +150,11 @@ class ServingStore:
     def landed(self) -> DataFrame:
         done = self.committed()
         schema = StructType(list(LANDED.fields) + [StructField("batch", LongType(), True)])
-        if not done:
+        if not done or not path_exists(self.spark, self.landed_path):
             return self.spark.createDataFrame([], LANDED)
+        # Batches are numbered without gaps, and one beyond the last committed is unfinished.
         return (self.spark.read.schema(schema).option("basePath", self.landed_path)
-                .parquet(self.landed_path).where(F.col("batch").isin(done)).drop("batch"))
+                .parquet(self.landed_path).where(F.col("batch") <= max(done)).drop("batch"))
 
     # -- writes -----------------------------------------------------------
     def seed(self, stored: dict[str, DataFrame]) -> None:
@@ -152,21 +177,26 @@ class ServingStore:
     def apply(self, messages: DataFrame) -> int:
         """Fold the messages not yet applied into the tables; return the batch id.
 
-        ``messages`` has the order_messages columns.  Per topic partition,
-        only offsets above the last applied one are counted.  The clean and
-        rejected rows of the batch are landed once, and every table update
-        reads the landed rows instead of parsing the messages again.
+        ``messages`` has the order_messages columns.  Only offsets outside the
+        applied ranges are counted.  The clean and rejected rows of the batch
+        are landed once with their offsets; every table update and the new
+        ranges read the landed rows, so they cover the same messages even if
+        the source grows meanwhile.
         """
         batch_id = self.next_batch()
         done = self.applied.read(before=batch_id)
-        # One row per topic partition: bounded by the topic's partition count.
-        fresh = (messages.join(F.broadcast(done), on="topic_partition", how="left")
-                 .where(F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset")))
-                 .drop("max_offset"))
-        checked = cleansing.validated(spread(fresh.select("seq", "value")))
+        ranges = done.withColumnRenamed("topic_partition", "_partition")
+        fresh = messages.join(
+            ranges, (F.col("topic_partition") == F.col("_partition"))
+            & (F.floor(F.col("msg_offset") / OFFSET_CHUNK).cast("bigint") == F.col("chunk"))
+            & F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")), "left_anti")
+        checked = cleansing.validated(fresh, keep=("topic_partition", "msg_offset"))
         landed_batch = f"{self.landed_path}/batch={batch_id}"
-        checked.select(*LANDED.fieldNames()).write.mode("overwrite").parquet(landed_batch)
-        landed = self.spark.read.schema(LANDED).parquet(landed_batch)
+        # The text is kept for rejects only.
+        text = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+        checked.select(*[text if c == "value" else c for c in APPLIED_ROWS.fieldNames()]) \
+            .write.mode("overwrite").parquet(landed_batch)
+        landed = self.spark.read.schema(APPLIED_ROWS).parquet(landed_batch)
         clean = landed.where(F.col("reason").isNull()).select(*cleansing.CLEAN_COLUMNS)
 
         for name in self.tables:
@@ -179,9 +209,5 @@ class ServingStore:
                 rows = add_counts(old, COUNTERS[name](clean), keys, count)
             table.write_batch(batch_id, rows)
 
-        offsets = fresh.groupBy("topic_partition").agg(F.max("msg_offset").alias("max_offset"))
-        merged = (done.join(offsets.withColumnRenamed("max_offset", "_new"), "topic_partition", "full")
-                  .select("topic_partition",
-                          F.greatest(F.col("max_offset"), F.col("_new")).alias("max_offset")))
-        self._commit(batch_id, merged)
+        self._commit(batch_id, offset_ranges(landed, done))
         return batch_id

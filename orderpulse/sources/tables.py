@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse import schemas
@@ -45,30 +44,3 @@ def stored_city_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_orders")
-
-
-def spread_partitions(df: DataFrame) -> int | None:
-    """The slot count when ``df`` scans into too few partitions to fill it, else None.
-
-    A scan yields at least one task per file split, so a large input already
-    fills the cluster.  Only an input with at most half as many scan
-    partitions as the default parallelism (a few row groups) is worth
-    redistributing before costly per-row work.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # Spark Connect sessions expose neither; leave the input as it is.
-        return None
-    return slots if scanned * 2 <= slots else None
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all task slots (see :func:`spread_partitions`).
-
-    The redistribution is round-robin and costs one small shuffle; inputs
-    with enough splits are returned unchanged.
-    """
-    n = spread_partitions(df)
-    return df.repartition(n) if n else df

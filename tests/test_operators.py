@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderpulse.operators import approx, cleansing, demand, encoding, forecast
+from orderpulse.operators.audit import repeated_messages
+from orderpulse.operators.ranking import global_position
 from orderpulse.sources import tables
 
 ROWS = StructType([
@@ -73,19 +75,6 @@ def test_running_counts_start_from_prior_totals(spark):
         assert got[seq]["city_food_count"] == city[seq] + (10 if (loc is None and f == "rice") else 0)
 
 
-def test_misra_gries_bounds(spark):
-    rows = _skewed_orders(3000, seed=11)
-    df = spark.createDataFrame(rows, ROWS).repartition(6)
-    k = 5
-    est = {(r["g"], r["item"]): r["c"] for r in approx.misra_gries(df, "location", "food_item", k).collect()}
-    truth = Counter((str(loc) if loc is not None else None, f) for _, f, _, loc in rows)
-    per_city = Counter(key[0] for key in truth.elements())
-    assert Counter(g for g, _ in est).most_common(1)[0][1] <= k
-    for (city, food), n in truth.items():
-        e = est.get((city, food), 0)
-        assert 0 <= n - e <= per_city[city] / (k + 1)
-
-
 def test_approx_food_trends_lists_heavy_dishes(spark):
     rows = _skewed_orders(3000, seed=5)
     df = spark.createDataFrame(rows, ROWS).repartition(4)
@@ -100,7 +89,7 @@ def test_approx_food_trends_lists_heavy_dishes(spark):
         if c < 0.1 * n:
             assert food not in got
     for food, e in got.items():
-        assert truth[food] - 0.02 * n <= e <= truth[food]
+        assert abs(truth[food] - e) <= 0.02 * n
 
 
 def test_approx_top_food_per_city_is_near_the_top(spark):
@@ -181,20 +170,73 @@ def test_forecast_matches_least_squares_on_dense_calendar(spark):
             assert np.isclose(mine[0]["mean_daily"], mean)
 
 
-def test_spread_leaves_well_split_inputs_alone(spark):
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert tables.spread(many) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    assert tables.spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r[0] for r in tables.spread(few).collect()) == list(range(1000))
-
-
-
-def test_approx_top_food_falls_back_when_every_counter_is_pruned(spark):
-    # Six dishes once each with four counters: every counter of "Flat" is pruned.
-    rows = [(i, f"d{i}", 1, "Flat") for i in range(6)] + [(10, None, 1, "Nulls"), (11, None, 2, "Nulls")]
-    df = spark.createDataFrame(rows, ROWS).repartition(3)
-    got = {r["city"]: (r["top_food"], r["approx_count"])
-           for r in approx.approx_top_food_per_city(df, error_share=0.25).collect()}
-    assert got["Flat"] == ("d0", 0)
-    assert got["Nulls"] == (None, 2)
+def test_approx_answers_stay_within_bounds_for_thousands_of_dishes(spark):
+    # One city takes most orders; its dishes are far more than a sketch tracks.
+    df = spark.range(200_000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("Hot")).otherwise(F.concat(F.lit("c"), F.col("id") % 5)).alias("location"),
+        F.when(F.col("id") % 33 == 0, F.lit("soup")).otherwise(F.concat(F.lit("d"), F.hash("id") % 9_000))
+        .alias("food_item")).repartition(7).cache()
+    truth = {(r["location"], r["food_item"]): r["count"] for r in df.groupBy("location", "food_item").count().collect()}
+    cities = Counter()
+    for (city, _), n in truth.items():
+        cities[city] += n
+    found = approx.approx_top_food_per_city(df).collect()
+    assert {r["city"] for r in found} == set(cities)
+    for r in found:
+        most = max(n for (city, _), n in truth.items() if city == r["city"])
+        exact = truth[r["city"], r["top_food"]]
+        assert exact >= most - 0.01 * cities[r["city"]] and abs(r["approx_count"] - exact) <= 0.01 * cities[r["city"]]
+    soups = sum(n for (_, food), n in truth.items() if food == "soup")
+    trends = {r["food_item"]: r["approx_count"] for r in approx.approx_food_trends(df).collect()}
+    assert set(trends) == {"soup"} and abs(trends["soup"] - soups) <= 200
+    assert "Python" not in approx.approx_food_trends(df)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_positions_have_no_gaps_or_repeats(spark, scratch_dir):
+    cities = spark.range(20_000).select(F.sha1(F.col("id").cast("string")).alias("city"), (F.col("id") % 97).alias("count"))
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            placed = global_position(cities, [F.desc("count"), F.col("city")], partitions=16)
+            placed.write.mode("overwrite").parquet(f"{scratch_dir}/placed")
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        rows = spark.read.parquet(f"{scratch_dir}/placed").orderBy("position").collect()
+        assert [r["position"] for r in rows] == list(range(1, 20_001))
+        assert [(-r["count"], r["city"]) for r in rows] == sorted((-r["count"], r["city"]) for r in rows)
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Messages made up for the test, with something behind a complete object.
+    good = '{"food_item":"tea","restaurant_id":1}'
+    bad = [good + " {}", good + "}", good + good, good + "," + good, good + "] [" + good, good + " x", "[" + good + "]"]
+    lines = spark.createDataFrame(list(enumerate([good, f" {good}\n", *bad])), "seq bigint, value string")
+    reasons = {r["seq"]: r["reason"] for r in cleansing.validated(lines).collect()}
+    assert [reasons[i] for i in range(len(reasons))] == [None, None] + ["malformed_json"] * len(bad)
+
+
+def test_wall_clock_times_survive_any_session_time_zone(spark):
+    # 02:30 does not exist in this zone on that day.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        orders = spark.sql("""SELECT 1L AS order_id, 2L AS user_id, 'tea' AS food_item, 3L AS restaurant_id, 'X' AS location,
+                              TIMESTAMP_NTZ'2026-03-29 02:30:00' AS ordered_at""")
+        message = encoding.encode_orders(orders).select(F.lit(1).cast("bigint").alias("seq"), "value")
+        assert '"timestamp":"2026-03-29 02:30:00"' in message.first()["value"]
+        assert str(cleansing.decode_orders(message).first()["event_time"]) == "2026-03-29 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_running_counts_join_three_block_tables_and_resends_move_no_text(spark, sf0001):
+    lines = tables.raw_lines(spark, sf0001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = demand.running_counts(spark.createDataFrame([], ROWS).withColumn("order_id", F.lit(0)))
+        assert plan._jdf.queryExecution().executedPlan().toString().count("Join ") <= 3
+        plan = repeated_messages(lines)._jdf.queryExecution().executedPlan().toString()
+        above_scan = plan[:plan.index("sha2(")]
+        assert "value#" not in above_scan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

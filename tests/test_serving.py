@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderpulse.operators import cleansing, demand
 from orderpulse.plans import upserts
 from orderpulse.sinks import serving as S
+from orderpulse.sinks.keyed import KeyedTable
 from orderpulse.sources import tables
 from orderpulse.streaming import jobs
 from orderpulse.streaming.source import file_order_stream
@@ -89,8 +91,61 @@ def test_windowed_demand_keeps_late_messages_within_the_lateness(spark, scratch_
     pq.write_table(batch([(3, noon + dt.timedelta(minutes=25), "tea")]), f"{inbox}/part-1.parquet")
     pq.write_table(batch([(4, noon + dt.timedelta(minutes=5), "pie"),
                           (5, noon + dt.timedelta(minutes=22), "soup")]), f"{inbox}/part-2.parquet")
+    # Files are taken in the order of their times.
+    for i in range(3):
+        os.utime(f"{inbox}/part-{i}.parquet", (1_780_000_000 + 60 * i,) * 2)
     s = jobs.OrderStreams(spark, f"{scratch_dir}/streams", jobs.AVAILABLE_NOW)
     jobs.await_all([s.count_windows(file_order_stream(spark, inbox, max_files_per_trigger=1))])
     got = {(r["window_start"], r["food_item"]): r["count"] for r in s.window_demand.read().collect()}
     assert got == {(noon, "soup"): 1, (noon + dt.timedelta(minutes=30), "soup"): 1,
                    (noon + dt.timedelta(minutes=25), "tea"): 1, (noon + dt.timedelta(minutes=22), "soup"): 1}
+
+
+def test_late_messages_count_once(spark, scratch_dir):
+    # Messages made up for the test; the later offsets arrive first.
+    messages = spark.range(10).select(
+        "id", F.col("id").alias("seq"), F.lit(3).alias("topic_partition"), F.col("id").alias("msg_offset"),
+        F.lit('{"food_item":"tea","restaurant_id":1}').alias("value"))
+    store = S.ServingStore(spark, f"{scratch_dir}/late", tables=(S.FOOD_TRENDS, S.LATEST_ORDERS))
+    for part, total in (("id >= 5", 5), ("id < 5", 10), ("id >= 5", 10), ("id < 5", 10), ("id = 7", 10)):
+        store.apply(messages.where(part))
+        assert _rows(store.table(S.FOOD_TRENDS)) == [("tea", total)]
+    assert _rows(store.applied.read()) == [(3, 0, 0, 9)]
+
+
+def test_keyed_table_replays_a_full_copy_and_stays_small(spark, scratch_dir):
+    table = KeyedTable(spark, f"{scratch_dir}/keyed", StructType.fromDDL("k bigint, v bigint"), ["k"])
+
+    def batch(i):
+        return spark.range(3).select((F.col("id") + i % 5).alias("k"), F.lit(i).cast("bigint").alias("v"))
+
+    expected = {}
+    for i in range(40):
+        table.write_batch(i, batch(i))
+        if i == 16:
+            table.write_batch(i, batch(i))
+        expected.update({k + i % 5: i for k in range(3)})
+        if i in (16, 17, 39):
+            assert dict(_rows(table.read())) == expected
+    left = [name for kind in ("full", "delta") for name in os.listdir(f"{scratch_dir}/keyed/{kind}")]
+    assert len(left) <= 2 + 24
+
+
+def test_changelog_and_counts_share_a_root_across_restarts(spark, sf0001, scratch_dir):
+    source = pq.read_table(os.path.join(sf0001, "order_messages.parquet"))
+    inbox, size = f"{scratch_dir}/inbox", -(-len(source) // 3)
+    os.makedirs(inbox)
+    for i in range(3):
+        pq.write_table(source.sort_by("seq").slice(i * size, size), f"{inbox}/part-{i}.parquet")
+        os.utime(f"{inbox}/part-{i}.parquet", (1_780_000_000 + 60 * i,) * 2)
+        # A new object each time, as after a restart.
+        s = jobs.OrderStreams(spark, f"{scratch_dir}/streams", jobs.AVAILABLE_NOW)
+        jobs.await_all([s.land(file_order_stream(spark, inbox))])
+        clean = jobs.clean_of(s.landed_stream())
+        jobs.await_all([s.count_totals(clean, after=s.refresh_insights)])
+        jobs.await_all([s.changelog(clean), s.track_latest(clean)])
+    exact = cleansing.clean_orders(tables.raw_lines(spark, sf0001))
+    assert _rows(s.changelog_rows()) == _rows(demand.running_counts_long(demand.running_counts(exact)))
+    assert _rows(s.latest_orders()) == _rows(demand.latest_orders(exact))
+    assert _rows(s.totals.read()) == _rows(s.changelog_totals.read())
+    assert s.insights_snapshots.read().count() >= 1
