@@ -50,3 +50,44 @@ def ingest_reconciliation(lines: DataFrame, validated: DataFrame) -> DataFrame:
     resent = repeated_messages(lines).agg(F.count(F.lit(1)).alias("resent"))
     return one_row(counts, resent).select(
         *[F.col(c).cast("bigint") for c in ("messages", "accepted", "rejected", "null_values", "resent")])
+
+
+def reject_rate_by_partition(validated: DataFrame) -> DataFrame:
+    """(topic_partition, accepted, rejected, reject_rate): a producer that sends bad messages stands out."""
+    counts = validated.groupBy("topic_partition").agg(
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    return counts.withColumn("reject_rate", F.col("rejected") / (F.col("accepted") + F.col("rejected")))
+
+
+def arrival_lag(decoded: DataFrame) -> DataFrame:
+    """Per topic partition how many whole seconds after their own timestamp messages arrive.
+
+    ``decoded`` has topic_partition, arrived_at and event_time.  The
+    percentiles are exact and are lags that occur; messages without a
+    timestamp are counted as untimed.
+    """
+    # The difference of two wall-clock times, which no time zone shifts.
+    lag = F.floor(F.expr("CAST(CAST(arrived_at - event_time AS INTERVAL SECOND) AS DECIMAL(20, 6))")).cast("bigint")
+    share = [F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY lag)").cast("bigint").alias(f"p{p}_lag")
+             for p in (50, 95, 99)]
+    return decoded.select("topic_partition", lag.alias("lag")).groupBy("topic_partition").agg(
+        F.count("lag").alias("timed"), F.count_if(F.col("lag").isNull()).alias("untimed"),
+        *share, F.max("lag").alias("max_lag"))
+
+
+def contradicting_totals(food_trends: DataFrame, restaurant_load: DataFrame, city_demand: DataFrame) -> DataFrame:
+    """(comparison, food_item, food_count, other_count) where serving tables that count the same orders differ."""
+    def total(column: str):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    foods = food_trends.groupBy("food_item").agg(total("count").alias("a"))
+    cities = city_demand.groupBy("food_item").agg(total("count").alias("b"))
+    by_food = foods.join(cities, "food_item", "full").select(
+        F.lit("city_demand").alias("comparison"), "food_item", F.coalesce("a", F.lit(0)).alias("food_count"),
+        F.coalesce("b", F.lit(0)).alias("other_count"))
+    overall = one_row(food_trends.agg(total("count").alias("food_count")),
+                      restaurant_load.agg(total("order_count").alias("other_count"))).select(
+        F.lit("restaurant_load").alias("comparison"), F.lit(None).cast("string").alias("food_item"),
+        "food_count", "other_count")
+    return by_food.unionByName(overall).where("food_count != other_count")

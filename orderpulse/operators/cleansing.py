@@ -154,17 +154,18 @@ def rejected_orders(lines: DataFrame) -> DataFrame:
     return split_valid(validated(lines))[1]
 
 
-def decode_orders(lines: DataFrame) -> DataFrame:
+def decode_orders(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed order fields of each message, without validation or defaults.
 
     Ids are JSON integer literals that fit 64 bits, strings are taken raw,
     event_time is the timestamp text when it is exactly 'yyyy-MM-dd HH:mm:ss'.
-    Anything absent, null or of another type is null.
+    Anything absent, null or of another type is null.  The ``keep`` columns
+    of ``lines`` are carried along.
     """
-    p = parsed_fields(lines)
+    p = parsed_fields(lines, tuple(keep))
     c = F.col
     return p.select(
-        "seq", "is_object",
+        "seq", *keep, "is_object",
         J.strict_integer(c("order_v"), c("order_k")).alias("order_id"),
         J.strict_integer(c("user_v"), c("user_k")).alias("user_id"),
         J.strict_string(c("food_v"), c("food_k")).alias("food_item"),

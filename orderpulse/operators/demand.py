@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.operators.ranking import global_position
+
 from orderpulse.operators.ranking import top_per_group
 
 FOOD = "food"
@@ -149,3 +151,32 @@ def running_counts_long(running: DataFrame) -> DataFrame:
                  null_l.alias("restaurant_id"), F.col("city_food_count").alias("count")),
     )
     return running.select("seq", F.inline(rows))
+
+
+def kitchen_share(clean: DataFrame, hot_share: float = 0.05) -> DataFrame:
+    """(restaurant_id, order_count, share, hot): each kitchen's share of all clean orders."""
+    loads = restaurant_load(clean)
+    # One row per kitchen is left by then; the total is one value.
+    share = F.col("order_count") / loads.agg(F.sum("order_count")).scalar()
+    return loads.select("restaurant_id", "order_count", share.alias("share"), (share > hot_share).alias("hot"))
+
+
+def city_totals(clean: DataFrame) -> DataFrame:
+    """(city, count): clean orders per city, whatever the dish."""
+    return clean.groupBy(F.col("location").alias("city")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def rising_dishes(validated: DataFrame, period: str = "24 hours") -> DataFrame:
+    """(position, food_item, recent_count, previous_count, change): dishes by growth over the last period.
+
+    ``validated`` has food_item, reason and arrived_at; the latest arrival,
+    rejected or not, ends the recent period.
+    """
+    end, step = validated.agg(F.max("arrived_at")).scalar(), F.expr(f"INTERVAL {period}")
+    orders = validated.where(F.col("reason").isNull() & (F.col("arrived_at") > end - step - step))
+    recent = F.col("arrived_at") > end - step
+    counts = orders.groupBy("food_item").agg(F.count_if(recent).alias("recent_count"),
+                                             F.count_if(~recent).alias("previous_count"))
+    counts = counts.withColumn("change", F.col("recent_count") - F.col("previous_count"))
+    return global_position(counts, [F.desc("change"), F.asc("food_item")]).select(
+        "position", "food_item", "recent_count", "previous_count", "change")

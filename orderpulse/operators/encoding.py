@@ -22,3 +22,11 @@ def encode_orders(orders: DataFrame, time_col: str = "ordered_at") -> DataFrame:
 def message_bytes(messages: DataFrame) -> DataFrame:
     """The UTF-8 bytes of each message, as a topic producer sends them."""
     return messages.select(F.encode(F.col("value"), "UTF-8").alias("value"))
+
+
+def legacy_messages(history: DataFrame) -> DataFrame:
+    """One message per distinct export row, with its members beside it; null members are left out."""
+    time = F.substring(F.col("ordered_at").cast("timestamp_ntz").cast("string"), 1, EVENT_TIME_LENGTH)
+    members = history.distinct().select("order_id", "user_id", "food_item", "restaurant_id", "location",
+                                        time.alias("timestamp"))
+    return members.select(F.to_json(F.struct(*members.columns)).alias("value"), "*")

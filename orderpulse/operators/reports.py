@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,24 @@ def city_leaderboard(city_demand: DataFrame) -> DataFrame:
                          dish_count_label(F.col("top_food"), F.col("count")).alias("label"), "count")
 
 
+def dashboard(food_trends: DataFrame, restaurant_load: DataFrame, city_demand: DataFrame) -> DataFrame:
+    """The whole dashboard as (section, position, city, label, count): three leaderboards and four figures."""
+    no_text, no_count = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+    def section(name: str, rows: DataFrame, position=F.lit(1), city=no_text, label=no_text, count=no_count):
+        return rows.select(F.lit(name).alias("section"), position.cast("bigint").alias("position"), city.alias("city"),
+                           label.alias("label"), count.cast("bigint").alias("count"))
+
+    at, label = F.col("position"), F.col("label")
+    figures = dashboard_kpis(food_trends, restaurant_load)
+    parts = [section("food", food_leaderboard(food_trends), at, label=label, count=F.col("count")),
+             section("restaurant", restaurant_leaderboard(restaurant_load), at, label=label, count=F.col("order_count")),
+             section("city", city_leaderboard(city_demand), at, F.col("city"), label, F.col("count")),
+             *(section(name, figures, count=F.col(name)) for name in ("total_orders", "active_restaurants")),
+             *(section(name, figures, label=F.col(name)) for name in ("top_dish", "kitchen_status"))]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def top_dish(food_trends: DataFrame) -> DataFrame:
     return I.high_demand_food(food_trends).select(F.upper("food_item").alias("top_dish"))
 

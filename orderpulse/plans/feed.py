@@ -133,6 +133,30 @@ def sample_trending_foods(spark: SparkSession, folder: str) -> DataFrame:
     return samples.sample_trending_foods(tables.raw_lines(spark, folder))
 
 
+def kitchen_share(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.kitchen_share(_clean(spark, folder))
+
+
+def city_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.city_totals(_clean(spark, folder))
+
+
+def rising_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    lines = tables.order_messages(spark, folder).select("seq", "value", "arrived_at")
+    checked = cleansing.validated(lines, keep=("arrived_at",)).select("food_item", "reason", "arrived_at")
+    return demand.rising_dishes(write_and_read(checked, "arrivals"))
+
+
+def reject_rate_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    lines = tables.order_messages(spark, folder).select("seq", "value", "topic_partition")
+    return audit.reject_rate_by_partition(cleansing.validated(lines, keep=("topic_partition",)))
+
+
+def arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    lines = tables.order_messages(spark, folder).select("seq", "value", "topic_partition", "arrived_at")
+    return audit.arrival_lag(cleansing.decode_orders(lines, keep=("topic_partition", "arrived_at")))
+
+
 # DuckDB statements of the feed jobs, used to check them.  They parse each
 # message with DuckDB's own JSON reader, take the last of repeated members
 # from json_each, and state the conversion rules directly.
@@ -347,3 +371,34 @@ SELECT time_bucket(INTERVAL '1 minute', m.arrived_at) AS window_start,
 FROM ({CLEAN_ORDERS_SQL}) c JOIN order_messages m USING (seq)
 WHERE m.arrived_at IS NOT NULL
 GROUP BY ALL"""
+
+
+KITCHEN_SHARE_SQL = f"""
+SELECT restaurant_id, order_count, order_count / sum(order_count) OVER () AS share,
+       order_count / sum(order_count) OVER () > 0.05 AS hot
+FROM ({RESTAURANT_LOAD_SQL})"""
+
+CITY_TOTALS_SQL = f"""
+SELECT location AS city, CAST(count(*) AS BIGINT) AS count FROM ({CLEAN_ORDERS_SQL}) GROUP BY location"""
+
+RISING_DISHES_SQL = f"""
+WITH t AS (SELECT max(arrived_at) AS latest FROM order_messages),
+c AS (SELECT food_item, count(*) FILTER (WHERE arrived_at > latest - INTERVAL 24 HOURS) AS recent_count,
+             count(*) FILTER (WHERE arrived_at <= latest - INTERVAL 24 HOURS) AS previous_count
+      FROM ({CLEAN_ORDERS_SQL}) JOIN order_messages USING (seq), t
+      WHERE arrived_at > latest - INTERVAL 48 HOURS GROUP BY food_item)
+SELECT row_number() OVER (ORDER BY recent_count - previous_count DESC, food_item) AS position, food_item,
+       recent_count, previous_count, recent_count - previous_count AS change FROM c"""
+
+REJECT_RATE_BY_PARTITION_SQL = f"""
+SELECT topic_partition, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason IS NOT NULL) / count(*) AS reject_rate
+FROM ({VALIDATED_SQL}) JOIN order_messages USING (seq) GROUP BY topic_partition"""
+
+ARRIVAL_LAG_SQL = f"""
+WITH l AS (SELECT topic_partition, CAST(floor((epoch_us(arrived_at) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS lag
+           FROM ({DECODE_ORDERS_SQL}) JOIN order_messages USING (seq))
+SELECT topic_partition, count(lag) AS timed, count(*) - count(lag) AS untimed,
+       quantile_disc(lag, 0.5) AS p50_lag, quantile_disc(lag, 0.95) AS p95_lag, quantile_disc(lag, 0.99) AS p99_lag,
+       max(lag) AS max_lag FROM l GROUP BY topic_partition"""

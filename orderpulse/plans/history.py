@@ -9,6 +9,7 @@ from orderpulse.operators import cleansing, encoding, forecast
 from orderpulse.operators import history as H
 from orderpulse.plans.feed import _strip_sql, write_and_read
 from orderpulse.session import fresh_folder
+from orderpulse.sinks.topic import publish_to_folder
 from orderpulse.sources import tables
 
 
@@ -37,6 +38,13 @@ def encode_orders(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value"))
 
 
+def publish_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The export as order messages, written where a topic would take them."""
+    messages = write_and_read(encoding.legacy_messages(tables.order_history(spark, folder)), "legacy_messages")
+    publish_to_folder(messages, fresh_folder(spark, "food_orders"))
+    return messages
+
+
 def food_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day daily forecast per dish and per city and dish, from the feed and the export.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import insights as I
 from orderpulse.operators import reports as R
+from orderpulse.operators.audit import contradicting_totals
+from orderpulse.sinks import named
 from orderpulse.sources import tables
 
 
@@ -21,6 +23,26 @@ def _city(spark: SparkSession, folder: str) -> DataFrame:
     return tables.stored_city_demand(spark, folder)
 
 
+def audit_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return contradicting_totals(_food(spark, folder), _load(spark, folder), _city(spark, folder))
+
+
+def publish_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the named serving tables from the stored ones and read them back in long form."""
+    named.publish(spark, {"food_trends": _food(spark, folder), "restaurant_load": _load(spark, folder),
+                          "city_demand": _city(spark, folder), "latest_orders": tables.stored_orders(spark, folder)})
+    return spark.sql(NAMED_TABLES_SQL)
+
+
+NAMED_TABLES_SQL = f"""
+SELECT 'food_trends' AS table_name, CAST(NULL AS BIGINT) AS order_id, CAST(NULL AS STRING) AS location, food_item,
+       CAST(NULL AS BIGINT) AS restaurant_id, count FROM {named.DATABASE}.food_trends
+UNION ALL SELECT 'restaurant_load', NULL, NULL, NULL, restaurant_id, order_count FROM {named.DATABASE}.restaurant_load
+UNION ALL SELECT 'city_demand', NULL, location, food_item, NULL, count FROM {named.DATABASE}.city_demand
+UNION ALL SELECT 'latest_orders', order_id, location, food_item, restaurant_id, NULL
+FROM {named.DATABASE}.latest_orders"""
+
+
 def high_demand_food(spark: SparkSession, folder: str) -> DataFrame:
     return I.high_demand_food(_food(spark, folder))
 
@@ -177,3 +199,14 @@ SELECT (SELECT total_orders FROM ({TOTAL_ORDERS_SQL})) AS total_orders,
        (SELECT status FROM ({KITCHEN_STATUS_SQL})) AS kitchen_status"""
 
 INSIGHTS_EMPTY_SQL = NO_DATA_SQL
+
+
+AUDIT_SERVING_TABLES_SQL = """
+SELECT * FROM (
+  SELECT 'city_demand' AS comparison, food_item, CAST(coalesce(a, 0) AS BIGINT) AS food_count,
+         CAST(coalesce(b, 0) AS BIGINT) AS other_count
+  FROM (SELECT food_item, sum(count) AS a FROM stored_food_trends GROUP BY food_item)
+  FULL JOIN (SELECT food_item, sum(count) AS b FROM stored_city_demand GROUP BY food_item) USING (food_item)
+  UNION ALL SELECT 'restaurant_load', NULL, (SELECT CAST(coalesce(sum(count), 0) AS BIGINT) FROM stored_food_trends),
+                   (SELECT CAST(coalesce(sum(order_count), 0) AS BIGINT) FROM stored_restaurant_load))
+WHERE food_count <> other_count"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderpulse.operators import cleansing, demand
-from orderpulse.plans import upserts
+from orderpulse.operators import reports
+from orderpulse.plans import history, stored, streams, upserts
 from orderpulse.sinks import serving as S
 from orderpulse.sinks.keyed import KeyedTable
 from orderpulse.sources import tables
@@ -149,3 +150,24 @@ def test_changelog_and_counts_share_a_root_across_restarts(spark, sf0001, scratc
     assert _rows(s.latest_orders()) == _rows(demand.latest_orders(exact))
     assert _rows(s.totals.read()) == _rows(s.changelog_totals.read())
     assert s.insights_snapshots.read().count() >= 1
+
+
+def test_dashboard_stream_equals_its_parts(spark, sf0001):
+    found = {}
+    for r in streams.stream_dashboard(spark, sf0001).collect():
+        found.setdefault(r["section"], []).append((r["position"], r["city"], r["label"], r["count"]))
+    clean = cleansing.clean_orders(tables.raw_lines(spark, sf0001)).cache()
+    food, load, city = demand.food_trends(clean), demand.restaurant_load(clean), demand.city_demand(clean)
+    assert sorted(found["food"]) == [(r[0], None, r[1], r[2]) for r in sorted(reports.food_leaderboard(food).collect())]
+    assert sorted(found["city"]) == sorted(tuple(r) for r in reports.city_leaderboard(city).collect())
+    assert len(found["restaurant"]) == load.count() and found["total_orders"] == [(1, None, None, clean.count())]
+
+
+def test_named_tables_keep_their_rows_and_history_becomes_messages(spark, sf0001, odd):
+    first = _rows(stored.publish_serving_tables(spark, sf0001))
+    assert _rows(stored.publish_serving_tables(spark, odd)) == first
+    assert len(first) == sum(t(spark, sf0001).count() for t in upserts._STORED.values())
+    messages = history.publish_history(spark, odd).select(F.expr("uuid()").alias("seq"), "value")
+    accepted = cleansing.clean_orders(messages).select("food_item", "restaurant_id", "location")
+    expected = history.history_clean_orders(spark, odd).select("food_item", "restaurant_id", "location")
+    assert _rows(accepted) == _rows(expected)
