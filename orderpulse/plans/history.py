@@ -9,6 +9,8 @@ from orderpulse.operators import cleansing, encoding, forecast
 from orderpulse.operators import history as H
 from orderpulse.plans.feed import _strip_sql, write_and_read
 from orderpulse.session import fresh_folder
+from orderpulse.plans.upserts import long_form
+from orderpulse.sinks import serving
 from orderpulse.sinks.topic import publish_to_folder
 from orderpulse.sources import tables
 
@@ -24,10 +26,11 @@ def history_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_demand_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Long-form totals of the clean export, written partitioned by dimension as serving seeds."""
-    totals = H.history_demand_backfill(tables.order_history(spark, folder)).select(
-        "dimension", "location", "food_item", "restaurant_id", F.col("count").cast("bigint"))
-    return write_and_read(totals, "history_backfill", partition_by=["dimension"])
+    """Serving tables seeded with the totals of the clean export, read back in long form."""
+    clean = write_and_read(H.history_clean_orders(tables.order_history(spark, folder)), "clean_history")
+    store = serving.ServingStore(spark, fresh_folder(spark, "history_backfill"), tables=serving.COUNT_TABLES)
+    store.seed({name: count(clean) for name, count in serving.COUNTERS.items()})
+    return long_form(store)
 
 
 def encode_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,11 +144,12 @@ def test_changelog_and_counts_share_a_root_across_restarts(spark, sf0001, scratc
         jobs.await_all([s.land(file_order_stream(spark, inbox))])
         clean = jobs.clean_of(s.landed_stream())
         jobs.await_all([s.count_totals(clean, after=s.refresh_insights)])
-        jobs.await_all([s.changelog(clean), s.track_latest(clean)])
+        jobs.await_all([s.changelog(clean), s.track_latest(clean), s.quarantine()])
     exact = cleansing.clean_orders(tables.raw_lines(spark, sf0001))
     assert _rows(s.changelog_rows()) == _rows(demand.running_counts_long(demand.running_counts(exact)))
     assert _rows(s.latest_orders()) == _rows(demand.latest_orders(exact))
     assert _rows(s.totals.read()) == _rows(s.changelog_totals.read())
+    assert _rows(s.rejects()) == _rows(cleansing.rejected_orders(tables.raw_lines(spark, sf0001)))
     assert s.insights_snapshots.read().count() >= 1
 
 
