@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderpulse.functions.text import strip_outer
+from orderpulse.functions.text import JSON_WHITESPACE, strip_outer
 
 ABSENT = "absent"
 NULL = "null"
@@ -39,9 +39,9 @@ def parse_framed(value: Column) -> Column:
 
 def sole_object(framed: Column, value: Column) -> Column:
     """The message of :func:`parse_framed` if it is one JSON object and nothing else, else SQL null."""
-    first = F.try_variant_get(framed, "$[0]", "variant")
     whole = F.try_variant_get(framed, "$[1]", "bigint") == F.xxhash64(value)
-    return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
+    braced = F.btrim(value, F.lit(JSON_WHITESPACE)).startswith("{")
+    return F.when(whole & braced, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def field(v: Column, key: str) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.text import normalize_dish, strip_outer
-from orderpulse.operators import demand
 from orderpulse.operators.cleansing import BLANK_FOOD, MISSING_REQUIRED, UNKNOWN_LOCATION
 
 HISTORY_COLUMNS = ("order_id", "user_id", "food_item", "restaurant_id", "location", "ordered_at", "channel")
@@ -41,8 +40,3 @@ def history_clean_orders(history: DataFrame) -> DataFrame:
 def history_rejected_orders(history: DataFrame) -> DataFrame:
     return checked_history(history).where(F.col("reason").isNotNull()) \
         .select(*HISTORY_COLUMNS, "reason")
-
-
-def history_demand_backfill(history: DataFrame) -> DataFrame:
-    """Long-form totals (dimension, location, food_item, restaurant_id, count) of the clean export."""
-    return demand.long_counts(history_clean_orders(history))
