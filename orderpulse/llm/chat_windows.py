@@ -64,7 +64,8 @@ class Windows:
         if self.new and fixed + sum(n for *_, n in self.repeated + self.new) + size > self.budget:
             yield self.window()
             fixed = self.system[1] if self.system else 0
-            turns = [t for t in self.repeated + self.new if not self.system or t[1] != self.system[0] or t[0] != "system"]
+            # The system turn is repeated by itself.
+            turns = [t for t in self.repeated + self.new if not self.system or t[:2] != ("system", self.system[0])]
             # Tokens from each turn to the end; the first that fits starts the repeated part.
             sums = np.cumsum([n for *_, n in turns][::-1])
             keep = int(np.searchsorted(sums, min(self.history, self.budget - fixed - size), side="right"))
@@ -76,17 +77,14 @@ class Windows:
 
     def window(self) -> dict:
         again = ([("system", *self.system)] if self.system and self.number else []) + self.repeated
-        text, loss = "", []
-        parts = []
-        at = 0
+        at, loss = 0, []
         for i, (role, formatted, _) in enumerate(again + self.new):
             if role == "assistant" and i >= len(again):
                 begin = at + len(START) + len(escape(role)) + 1
                 loss.append({"start": begin, "end": at + len(formatted) - len(END) - 1})
-            parts.append(formatted)
             at += len(formatted)
-        text = "".join(parts)
-        return {"window": self.number, "text": text, "repeated_turns": len(again), "new_turns": len(self.new),
+        return {"window": self.number, "text": "".join(formatted for _, formatted, _ in again + self.new),
+                "repeated_turns": len(again), "new_turns": len(self.new),
                 "tokens": sum(n for *_, n in again + self.new), "loss": loss}
 
 

@@ -53,7 +53,7 @@ REMEMBERED = 4_000_000
 
 @lru_cache(maxsize=1)
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The random variables of consistent weighted sampling: r and ln c (Gamma(2, 1)), beta (uniform), and the outcome for weight 1."""
+    """The random variables r and ln c (c and r from Gamma(2, 1)), beta (uniform), and the outcome for weight 1."""
     uniform = (mixed(np.arange(1, 5 * DRAWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                >> np.uint64(11)).reshape(5, DRAWS).astype(np.float64) / 2.0**53 + 2.0**-54
     r = -np.log(uniform[0] * uniform[1])
@@ -85,7 +85,9 @@ def sample(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.
             level = np.floor(log_weight / r[s] + beta[s])
             chosen = np.exp(log_c[s] - r[s] * (level - beta[s] + 1)).astype(np.float32)
             key[special] = chosen.view(np.uint32).astype(np.uint64) << np.uint64(32)
-            tail[special] ^= mixed(level.astype(np.int64).view(np.uint64)) & low & -(level != 0).astype(np.int64).view(np.uint64)
+            # Level 0 is that of weight 1 and leaves the sample's identity as it is.
+            shift = mixed(level.astype(np.int64).view(np.uint64)) & low
+            tail[special] ^= np.where(level != 0, shift, np.uint64(0))
         out[:, k] = np.minimum.reduceat(key | tail, starts)
     return out
 

@@ -138,12 +138,13 @@ def test_severity_rises_with_insults():
     # Made-up insults; long clean texts must stay clean.
     drawn = random.Random(6)
     plain = lambda n: " ".join(f"w{drawn.randrange(3000)}" for _ in range(n))
-    texts = [plain(80) for _ in range(800)] + [f"{plain(40)} {' '.join(drawn.choices(['Blorgish,', 'zunked', 'frapper!'], k=k % 4 + 1))} {plain(40)}"
-                                               for k in range(160)]
+    insults = lambda n: " ".join(drawn.choices(["Blorgish,", "zunked", "frapper!"], k=n))
+    texts = [plain(80) for _ in range(800)] + [f"{plain(40)} {insults(k % 4 + 1)} {plain(40)}" for k in range(160)]
     found, at = toxicity.features(pa.array(texts))
     docs, toxic = [np.unique(found[i:j]) for i, j in zip(at[:-1], at[1:])], np.arange(960) >= 800
     model = toxicity.fit(docs, toxicity.severity_grades(docs, toxic))
     assert (np.diff(model.thresholds) > 0).all()
-    one, three, clean, long, none = model.at_least(pa.array(["a blorgish b", "blorgish zunked frapper", plain(50), plain(20_000), None])).sum(axis=1)
+    asked = ["a blorgish b", "blorgish zunked frapper", plain(50), plain(20_000), None]
+    one, three, clean, long, none = model.at_least(pa.array(asked)).sum(axis=1)
     assert three > one > 0.5 > max(clean, long, none)
     assert toxicity.fit([], np.zeros(0, int)).at_least(pa.array(["x"])).max() < 0.01
