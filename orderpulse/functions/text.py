@@ -21,7 +21,7 @@ KITCHEN_PREFIX = "Kitchen-"
 REDIRECT_TEMPLATE = ("Redirect orders from Kitchen-", " to Kitchen-")
 ALL_CLEAR = "All kitchens operating normally ✅"
 NO_DATA_YET = "No data yet"
-TRENDING_SUFFIX = " will continue trending \U0001F525"
+TRENDING_SUFFIX = " will continue trending 🔥"
 
 
 def strip_outer(col: Column) -> Column:
