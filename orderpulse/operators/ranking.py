@@ -1,11 +1,10 @@
 """Ordering helpers that stay distributed.
 
-``global_position`` numbers rows 1, 2, ... in a total order without moving
-every row into one task: rows are range-partitioned on the sort keys, each
-partition numbers its own rows, and a tiny table of partition sizes gives
-each partition its starting offset.  The partitioned rows are written first:
-range bounds come from a sample, and two plans over the same rows may draw
-different ones.
+``running_totals`` adds up values in a total order without moving every row
+into one task: rows are range-partitioned on the sort keys, each partition
+adds up its own rows, and a tiny table of partition sums gives each partition
+its start.  The partitioned rows are written first: range bounds come from a
+sample, and two plans over the same rows may draw different ones.
 """
 
 from __future__ import annotations
@@ -16,15 +15,14 @@ from pyspark.sql import functions as F
 from orderpulse.session import fresh_folder
 
 _PID = "_range_part"
-_LOCAL = "_local_pos"
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position",
-                    partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``.
+def running_totals(df: DataFrame, order: list[Column], totals: dict[str, Column],
+                   partitions: int | None = None) -> DataFrame:
+    """Add a column for each of ``totals``: the sum of its whole numbers up to and including this row.
 
     ``order`` should be a total order (end with a unique key) for the
-    positions to be deterministic.
+    sums to be deterministic.
     """
     spark = df.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
@@ -32,17 +30,22 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     path = fresh_folder(spark, "ranged")
     ranged.write.parquet(path)
     ranged = spark.read.schema(ranged.schema).parquet(path)
-    local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order)))
+    so_far = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[F.sum(value).over(so_far).alias(f"_{name}") for name, value in totals.items()])
     # One row per range partition: at most ``n`` rows, so a single-task
     # window and a broadcast are bounded by the partition count, not the data.
-    sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        _PID,
-        F.coalesce(F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    joined = local.join(F.broadcast(offsets), _PID)
-    return joined.withColumn(name, (F.col("_offset") + F.col(_LOCAL)).cast("bigint")) \
-                 .drop(_PID, _LOCAL, "_offset")
+    sums = ranged.groupBy(_PID).agg(*[F.sum(value).alias(f"_{name}") for name, value in totals.items()])
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(_PID, *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}_start")
+                                 for name in totals])
+    return local.join(F.broadcast(starts), _PID).select(
+        *df.columns, *[(F.col(f"_{name}_start") + F.col(f"_{name}")).cast("bigint").alias(name) for name in totals])
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order``, which should be a total order."""
+    return running_totals(df, order, {name: F.lit(1)}, partitions)
 
 
 def top_per_group(df: DataFrame, group: list[str], rank_key: Column, payload: list[str]) -> DataFrame:

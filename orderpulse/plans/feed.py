@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators import approx, audit, cleansing, demand, samples
+from orderpulse.operators import affinity, approx, audit, cleansing, demand, samples
 from orderpulse.session import fresh_folder
 from orderpulse.sources import tables
 
@@ -147,6 +147,13 @@ def rising_dishes(spark: SparkSession, folder: str) -> DataFrame:
     return demand.rising_dishes(write_and_read(checked, "arrivals"))
 
 
+def dish_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Dishes that share customers, from the landed sets of dishes that customers order."""
+    checked = cleansing.validated(tables.raw_lines(spark, folder), with_user=True)
+    orders = checked.where(F.col("reason").isNull()).select("user_id", "food_item")
+    return affinity.dish_affinity(write_and_read(affinity.tastes(orders), "tastes"))
+
+
 def reject_rate_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.order_messages(spark, folder).select("seq", "value", "topic_partition")
     return audit.reject_rate_by_partition(cleansing.validated(lines, keep=("topic_partition",)))
@@ -390,6 +397,16 @@ c AS (SELECT food_item, count(*) FILTER (WHERE arrived_at > latest - INTERVAL 24
 SELECT row_number() OVER (ORDER BY recent_count - previous_count DESC, food_item) AS position, food_item,
        recent_count, previous_count, recent_count - previous_count AS change FROM c"""
 
+DISH_AFFINITY_SQL = f"""
+WITH has AS (SELECT DISTINCT d.user_id, c.food_item FROM ({CLEAN_ORDERS_SQL}) c JOIN ({DECODE_ORDERS_SQL}) d USING (seq)
+             WHERE d.user_id IS NOT NULL),
+one AS (SELECT food_item, count(*) AS n FROM has GROUP BY food_item)
+SELECT a.food_item AS food_a, b.food_item AS food_b, count(*) AS customers,
+       count(*) * (SELECT count(DISTINCT user_id) FROM has) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM has a JOIN has b ON a.user_id = b.user_id AND a.food_item < b.food_item
+JOIN one x ON x.food_item = a.food_item JOIN one y ON y.food_item = b.food_item
+GROUP BY a.food_item, b.food_item"""
+
 REJECT_RATE_BY_PARTITION_SQL = f"""
 SELECT topic_partition, count(*) FILTER (WHERE reason IS NULL) AS accepted,
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,

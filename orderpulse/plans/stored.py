@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import insights as I
+from orderpulse.operators import redirects
 from orderpulse.operators import reports as R
 from orderpulse.operators.audit import contradicting_totals
 from orderpulse.sinks import named
@@ -63,6 +64,10 @@ def load_balancing(spark: SparkSession, folder: str) -> DataFrame:
     return I.load_balancing(_load(spark, folder))
 
 
+def redirect_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return redirects.redirect_plan(_load(spark, folder))
+
+
 def kitchen_status(spark: SparkSession, folder: str) -> DataFrame:
     return I.kitchen_status(_load(spark, folder))
 
@@ -210,3 +215,15 @@ SELECT * FROM (
   UNION ALL SELECT 'restaurant_load', NULL, (SELECT CAST(coalesce(sum(count), 0) AS BIGINT) FROM stored_food_trends),
                    (SELECT CAST(coalesce(sum(order_count), 0) AS BIGINT) FROM stored_restaurant_load))
 WHERE food_count <> other_count"""
+
+REDIRECT_PLAN_SQL = """
+WITH k AS (SELECT restaurant_id, order_count > 50 AS gives, abs(order_count - 50) AS amount
+           FROM stored_restaurant_load WHERE order_count <> 50),
+q AS (SELECT *, CAST(sum(amount) OVER (PARTITION BY gives ORDER BY amount DESC, restaurant_id) AS BIGINT) AS stop FROM k),
+places AS (SELECT coalesce(max(stop), 0) AS n FROM q WHERE NOT gives)
+SELECT * FROM (
+  SELECT g.restaurant_id AS from_restaurant, t.restaurant_id AS to_restaurant,
+         least(g.stop, t.stop) - greatest(g.stop - g.amount, t.stop - t.amount) AS orders
+  FROM q g JOIN q t ON g.gives AND NOT t.gives
+  UNION ALL SELECT restaurant_id, NULL, stop - greatest(stop - amount, n) FROM q, places WHERE gives)
+WHERE orders > 0"""

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from orderpulse.operators import approx, cleansing, demand, encoding, forecast
 from orderpulse.operators.audit import repeated_messages
 from orderpulse.operators.ranking import global_position
+from orderpulse.operators.redirects import redirect_plan
 from orderpulse.sources import tables
 
 ROWS = StructType([
@@ -239,3 +240,18 @@ def test_running_counts_join_three_block_tables_and_resends_move_no_text(spark,
         assert "value#" not in above_scan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("loads", [
+    [(1, 9), (2, 9), (3, 0), (4, 5), (5, None), (6, 2), (7, 2), (8, 6)],
+    [(1, 20), (2, 7), (3, 4), (4, 3)],
+    [(1, 8)], [(1, 2)], []])
+def test_redirect_plan_moves_one_order_to_one_place(spark, loads):
+    got = redirect_plan(spark.createDataFrame(loads, "restaurant_id bigint, order_count bigint"), threshold=5)
+    known = [(k, n) for k, n in loads if n is not None]
+    excess = [k for k, n in sorted(known, key=lambda x: (-x[1], x[0])) for _ in range(n - 5)]
+    places = [k for k, n in sorted(known, key=lambda x: (x[1], x[0])) for _ in range(5 - n)]
+    places += [None] * (len(excess) - len(places))
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len({r[:2] for r in rows})
+    assert {r[:2]: r[2] for r in rows} == Counter(zip(excess, places))
