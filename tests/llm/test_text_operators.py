@@ -123,6 +123,32 @@ def test_windows_learn_every_answer_once():
     assert learned == [text for role, text in turns if role == "assistant"]
 
 
+def test_long_conversations_are_cut_in_parts(spark):
+    # Made-up turns; conversation 1 is long, 2 ends where a part would begin, 3 has odd numbers.
+    said = {1: [("system", "be brief")] + [(("user", "assistant")[i % 2], f"turn {i} " + "word " * (i * 7 % 40))
+                                            for i in range(200)],
+            2: [("user", f"hello {i}") for i in range(16)]}
+    rows = [(c, i, role, text) for c, turns in said.items() for i, (role, text) in enumerate(turns)]
+    said[3] = [("system", "first"), ("user", "second"), ("assistant", "last")]
+    rows += [(3, None, "system", "first"), (3, -4, "user", "second"), (3, 70, "assistant", "last")]
+    table = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    windows = chat_windows.format_conversations(table, vocabulary_file(spark), budget=300, history=80,
+                                                part_size=16).orderBy("conv_id", "window").collect()
+    assert len({(w["conv_id"], w["window"]) for w in windows}) == len(windows)
+    for conv_id, turns in said.items():
+        read, learned, own = [], [], [w for w in windows if w["conv_id"] == conv_id]
+        for i, w in enumerate(own):
+            found = [t[:2] for t in chat_windows.read_turns(w["text"])]
+            assert w["tokens"] <= 300 and (found[0] == turns[0] or turns[0][0] != "system")
+            if i and conv_id == 1:
+                # What is repeated after the system turn is what stood right before.
+                again = found[1:w["repeated_turns"]]
+                assert again and read[-len(again):] == again
+            read += found[w["repeated_turns"]:]
+            learned += [w["text"][s["start"]:s["end"]] for s in w["loss"]]
+        assert read == turns and learned == [text for role, text in turns if role == "assistant"]
+
+
 def test_ranking_scores_held_out_texts():
     drawn = random.Random(4)
     good = [" ".join(drawn.choices(["the", "house", "green", "walks", "under", "seven"], k=60)) for _ in range(300)]
