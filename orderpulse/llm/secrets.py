@@ -7,6 +7,10 @@ the encoding they seem to have: are its symbols equally frequent
 (runs), is a symbol independent of the one before (serial correlation)?
 Ordinary strings fail at least one.
 
+A key in a path or a longer name is joined to it by symbols that its encoding
+may use as well.  So a run is read in several ways, and every way that is
+long enough is tested.
+
 The tests have more power the longer a string is, and a corpus holds many
 strings.  So the strings are grouped by length, and within each group the
 Benjamini-Hochberg procedure says which ones are not random with a bounded
@@ -35,9 +39,13 @@ KINDS = [
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 ]
 OTHER = "random"
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
+RUN = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
+#: What may be one string within a run: base64, base64 for URLs, and letters and digits alone.
+READINGS = [re.compile(symbols + "{24,}={0,2}") for symbols in ("[A-Za-z0-9+/]", "[A-Za-z0-9_-]", "[A-Za-z0-9]")]
+#: Letters from common to rare, so that words differ most from random letters.
+LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 #: Encodings by their symbols, in order; a string has the first one that holds all its symbols.
-ENCODINGS = ["0123456789", "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+ENCODINGS = [LETTERS, LETTERS.upper(), LETTERS + LETTERS.upper(), "0123456789", "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
              "0123456789abcdefghijklmnopqrstuvwxyz", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"]
@@ -58,12 +66,11 @@ def randomness(text: str) -> float:
     """The chance that a random string of the same encoding looks no more random than this one.
 
     The lowest of three p-values, corrected for taking the lowest.  0 for
-    strings of no known encoding and for such without both letters and
-    digits, which encoded random bytes of this length practically never lack.
+    strings of no known encoding.
     """
     text = text.rstrip("=")
     symbols = next((e for e in ENCODINGS if set(text) <= set(e)), None)
-    if symbols is None or text.isdigit() or not re.search(r"\d", text) or not re.search("[A-Za-z]", text):
+    if symbols is None or not text:
         return 0.0
     place = {c: i for i, c in enumerate(symbols)}
     values = np.array([place[c] for c in text], float)
@@ -79,7 +86,9 @@ def randomness(text: str) -> float:
     runs, mean = 1 + int((high[1:] != high[:-1]).sum()), 1 + 2 * a * b / n
     spread = sqrt(max((mean - 1) * (mean - 2) / (n - 1), 1e-9))
     alternating = erfc(abs(runs - mean) / spread / sqrt(2))
-    apart = values - values.mean()
+    # By character code, so that an alphabet in its usual order is seen as one.
+    codes = np.array([ord(c) for c in text], float)
+    apart = codes - codes.mean()
     correlation = float(apart[1:] @ apart[:-1] / max(apart @ apart, 1e-9))
     independent = erfc(abs(correlation + 1 / n) * sqrt(n) / sqrt(2))
     return min(1.0, 3 * min(uniform, alternating, independent))
@@ -89,24 +98,46 @@ def length_group(length: int) -> int:
     return int(np.searchsorted(LENGTH_GROUPS, length))
 
 
-def find(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int, float]]]:
-    """Known forms (kind, start, end) in order, and other candidates (start, end, randomness)."""
+def candidates(text: str) -> list[tuple[int, int, list[tuple[int, int]]]]:
+    """Strings that may be secrets, in order: start, end and those that contain the string (at most two)."""
+    out = []
+    for run in RUN.finditer(text):
+        spans = {m.span() for reading in READINGS for m in reading.finditer(text, *run.span())}
+        around: list[tuple[int, int]] = []
+        for start, end in sorted(spans, key=lambda x: (x[0], -x[1])):
+            around = [x for x in around if x[1] > start]
+            out.append((start, end, [x for x in around if x[1] >= end]))
+            around.append((start, end))
+    return out
+
+
+def find(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int, float, list[tuple[int, int, float]]]]]:
+    """Known forms (kind, start, end) in order, and other candidates.
+
+    These have start, end, randomness and the candidates that contain them,
+    with the same three values.  None of them touches a known form.
+    """
     known = [(start, k, end) for k, (_, pattern, group, least) in enumerate(KINDS)
              for start, end, size in ((*m.span(), m.end(group) - m.start(group)) for m in pattern.finditer(text))
              if size >= least]
     known.sort()
-    others = [(*m.span(), randomness(m[0])) for m in CANDIDATE.finditer(text)
-              if not any(start < m.end() and m.start() < end for start, _, end in known)]
+    spans = candidates(text)
+    chances = {(i, j): randomness(text[i:j]) for i, j, _ in spans
+               if not any(start < j and i < end for start, _, end in known)}
+    others = [(i, j, chances[i, j], [(*x, chances[x]) for x in around if x in chances])
+              for i, j, around in spans if (i, j) in chances]
     return [(KINDS[k][0], start, end) for start, k, end in known], others
 
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Known forms and candidates of every text: doc_id, known and others, both arrays of spans.
 
-    Spans are in characters, the end exclusive.  A null text counts as empty.
+    Spans are in characters, the end exclusive.  A candidate's ``around``
+    holds those that contain it.  A null text counts as empty.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    candidate = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("chance", pa.float64())])
+    tested = [("start", pa.int64()), ("end", pa.int64()), ("chance", pa.float64())]
+    candidate = pa.struct([*tested, ("around", pa.list_(pa.struct(tested)))])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,14 +145,17 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
             for value in batch.column(1):
                 a, b = find(value.as_py() or "")
                 known.append([{"kind": kind, "start": start, "end": end} for kind, start, end in a])
-                others.append([{"start": start, "end": end, "chance": chance} for start, end, chance in b])
+                others.append([{"start": start, "end": end, "chance": chance,
+                                "around": [{"start": i, "end": j, "chance": c} for i, j, c in around]}
+                               for start, end, chance, around in b])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, pa.list_(span)),
                                               pa.array(others, pa.list_(candidate))],
                                              names=["doc_id", "known", "others"])
 
     return docs.select(F.col(id_column).cast("bigint"), F.col(text_column)).mapInArrow(
         scanned, "doc_id bigint, known array<struct<kind: string, start: bigint, end: bigint>>, "
-                 "others array<struct<start: bigint, end: bigint, chance: double>>")
+                 "others array<struct<start: bigint, end: bigint, chance: double, "
+                 "around: array<struct<start: bigint, end: bigint, chance: double>>>>")
 
 
 def ordinary_below(found: DataFrame, rate: float = FALSE_DISCOVERIES) -> list[float]:
@@ -148,14 +182,20 @@ def ordinary_below(found: DataFrame, rate: float = FALSE_DISCOVERIES) -> list[fl
 
 
 def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Secrets of every document: doc_id, known and random, arrays of (kind, start, end) in order of start."""
+    """Secrets of every document: doc_id, known and random, arrays of (kind, start, end) in order of start.
+
+    A random string within another one is not listed by itself.
+    """
     found = stored(scan(docs, id_column, text_column), "secrets")
     bounds = F.array(*[F.lit(x) for x in ordinary_below(found)])
 
     def group(x):
         return sum(((x["end"] - x["start"]) > bound).cast("int") for bound in LENGTH_GROUPS)
 
-    random = F.filter("others", lambda x: x["chance"] > F.get(bounds, group(x)))
+    def passes(x):
+        return x["chance"] > F.get(bounds, group(x))
+
+    random = F.filter("others", lambda x: passes(x) & ~F.exists(x["around"], passes))
     return found.select("doc_id", "known", F.transform(random, lambda x: F.struct(
         F.lit(OTHER).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))).alias("random"))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 import pyarrow as pa
 import pytest
@@ -99,6 +100,16 @@ def test_scans_take_every_row(spark, docs, rows):
     assert tokens.where("n_chars < 0 or tokens < 0").count() == 0
 
 
+def test_random_keys_in_paths_are_reported_once(spark):
+    # Keys drawn for the test; none is a real credential.
+    drawn = random.Random(12)
+    texts = [f"see /hooks-v1/{''.join(drawn.choices(string.ascii_letters + string.digits, k=40))} now" for _ in range(100)]
+    texts += [f"see /hooks-v1/this-is-the-ordinary-title-of-article-{i} now" for i in range(100)]
+    found = secrets.secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    ends = {r["doc_id"]: [x["end"] for x in r["random"]] for r in found}
+    assert sum(ends[i] == [54] for i in range(100)) > 85 and not any(ends[i] for i in range(100, 200))
+
+
 def test_pipeline_stages_keep_all_columns(spark, docs, tmp_path):
     labels = [(i, int(i % 7 > 0), int(i % 5 == 0)) for i in range(60)] + [(None, 1, 1), (3, None, None)]
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,28 @@ def test_random_strings_are_told_from_ordinary_ones():
         assert secrets.randomness(text) < 0.05
 
 
+def test_random_letters_are_told_from_words():
+    # Strings drawn for the test; none is a real credential.
+    drawn = random.Random(8)
+    for symbols in (string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase):
+        keys = ["".join(drawn.choices(symbols, k=32)) for _ in range(200)]
+        assert np.mean([secrets.randomness(k) > 0.05 for k in keys]) > 0.85
+    for text in ("getUserAccountSettingsFromDatabase", "internationalizationframework", string.ascii_uppercase,
+                 "Donaudampfschifffahrtsgesellschaft", string.ascii_letters):
+        assert secrets.randomness(text) < 0.05
+
+
+def test_keys_are_candidates_whatever_they_are_joined_to():
+    # Made up for the test; none is a real credential.
+    plain, urls, base = "q7Rk2mZx9LbT4vWc8NsY1dHf", "q7Rk2-Zx9LbT_vWc8NsY1dHf", "q7Rk2+Zx9LbT/vWc8NsY1dHf=="
+    for text, key in ((f"/hooks-v1/{plain}", plain), (f"/hooks-v1/{urls}/a", urls), (f"my_key-{base}", base),
+                      (f"a/b-{plain}_c/d", plain), (base, base), (f"/hooks/incoming/{plain}", plain)):
+        _, others = secrets.find(text)
+        assert key in [text[i:j] for i, j, *_ in others]
+        for i, j, _, around in others:
+            assert around == [x[:3] for x in others if x[:2] != (i, j) and x[0] <= i and j <= x[1]]
+
+
 def test_known_secrets_are_found_whole_and_in_order():
     # Made up for the test; none is a real credential.
     text = 'é Api_Key: "abcd-1234" AKIA' + "Z9" * 6 + " " + "0f" * 16 + " token=short SECRET = 'x_y.z/12+='"
