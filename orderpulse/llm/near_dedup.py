@@ -92,16 +92,20 @@ def sample(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.
     return out
 
 
+def rarity(shingles: np.ndarray, common: dict[int, float]) -> np.ndarray:
+    """What each shingle weighs every time it occurs: 1, or less for common ones."""
+    if not common:
+        return np.ones(len(shingles))
+    keys = np.fromiter(common, np.int64, len(common))
+    bucket = (shingles % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)
+    at = np.minimum(np.searchsorted(keys, bucket), len(keys) - 1)
+    return np.where(keys[at] == bucket, np.fromiter(common.values(), float, len(common))[at], 1.0)
+
+
 def weighted(shingles: np.ndarray, common: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of a text, ascending, and their weights."""
     distinct, counts = np.unique(shingles, return_counts=True)
-    weights = counts.astype(np.float64)
-    if common:
-        keys = np.fromiter(common, np.int64, len(common))
-        bucket = (distinct % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)
-        at = np.minimum(np.searchsorted(keys, bucket), len(keys) - 1)
-        weights *= np.where(keys[at] == bucket, np.fromiter(common.values(), float, len(common))[at], 1.0)
-    return distinct, weights
+    return distinct, counts * rarity(distinct, common)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -232,8 +236,8 @@ def outlines(wanted: DataFrame, common: dict[int, float]) -> DataFrame:
     Each distinct shingle flips one of ``OUTLINE_BITS`` bits.  Two outlines
     differ in no more bits than there are shingles in only one of the texts,
     so pairs that differ too much are told apart without their texts.
-    Shingles that weigh less than 1 are left out, which keeps the bound true
-    for weighted texts.
+    Common shingles are left out however often a text repeats them: one that
+    weighs less than 1 would flip a whole bit for a smaller difference.
     """
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(i, 256) for whole in batches for i in range(0, whole.num_rows, 256)):
@@ -242,7 +246,7 @@ def outlines(wanted: DataFrame, common: dict[int, float]) -> DataFrame:
             for k, (i, j) in enumerate(zip(at[:-1], at[1:])):
                 distinct, each = weighted(shingles[i:j], common)
                 weights.append(each.sum())
-                bits = (distinct[each >= 1] >> np.uint64(32)).astype(np.int64) % OUTLINE_BITS
+                bits = (distinct[rarity(distinct, common) == 1] >> np.uint64(32)).astype(np.int64) % OUTLINE_BITS
                 flipped = (np.bincount(bits, minlength=OUTLINE_BITS) & 1).astype(np.uint8)
                 rows[k] = np.packbits(flipped).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64()), _lists(rows)],

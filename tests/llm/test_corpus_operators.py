@@ -67,6 +67,17 @@ def test_near_groups_match_brute_force(docs, rows):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_outlines_never_differ_more_than_texts(spark):
+    # The same shingles in both texts; ten common ones stand twice in the first and once in the second.
+    texts = [" ".join(" ".join([w] * n) for w in "abcdefghij") for n in (6, 5)]
+    repeated = near_dedup._shingles(pa.array([" ".join([w] * 5) for w in "abcdefghij"]))[0]
+    common = {int(b): 0.6 for b in sorted(repeated % near_dedup.FREQUENCY_BUCKETS)}
+    wanted = spark.createDataFrame([(bytes([i]), t) for i, t in enumerate(texts)], "text_key binary, text string")
+    a, b = near_dedup.outlines(wanted, common).orderBy("text_key").collect()
+    differing = sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(a["outline"], b["outline"]))
+    assert a["weight"] - b["weight"] == pytest.approx(6) and differing <= 6
+
+
 def test_chains_and_stars_become_one_group(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(100, 129), (7, 7)]
     found = {r["node"]: r["root"] for r in connected(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
