@@ -6,8 +6,9 @@ a third one of a sample of 40 %.  That sample is drawn by the cube method:
 the inclusion probabilities of three documents at a time are moved along the
 direction that changes neither the expected number of documents nor the
 expected number of words, until one of them is 0 or 1.  What remains is at
-most two undecided documents per block; these go through the same again, and
-the last two of a source are landed by a draw of their own.
+most two undecided documents per block; these go through the same again.  As
+soon as a source fits into one block, it is landed: its last documents are
+decided together, so that its words come closest to the target.
 """
 
 from __future__ import annotations
@@ -118,12 +119,8 @@ def land(chances: list[float], sizes: list[float], draw: Random) -> list[float]:
     return out
 
 
-def _block_balanced(group: pd.DataFrame) -> pd.DataFrame:
-    return _decided(group, balance)
-
-
-def _block_landed(group: pd.DataFrame) -> pd.DataFrame:
-    return _decided(group, land)
+def _block_decided(group: pd.DataFrame) -> pd.DataFrame:
+    return _decided(group, land if group["blocks"].iloc[0] <= 1 else balance)
 
 
 def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], share: float = 1.0,
@@ -155,13 +152,12 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], s
             .withColumn("whole", F.floor("rate")).withColumn("chance", F.col("rate") - F.col("whole")))
     decided, blocks, turn = [], max((p[4] for p in plan), default=1), 0
     while True:
-        last = blocks <= 1
         block = F.pmod(F.xxhash64("order", F.lit(turn)), F.greatest("blocks", F.lit(1)))
         kept = rows.select("doc_id", "source", "size", "source_size", "target", "blocks", "order", "whole", "chance")
         moved = (kept.withColumn("block", block).groupBy("source", "block")
-                 .applyInPandas(_block_landed if last else _block_balanced, kept.withColumn("block", block).schema))
+                 .applyInPandas(_block_decided, kept.withColumn("block", block).schema))
         moved = stored(moved, "balanced")
-        if last:
+        if blocks <= 1:
             decided.append(moved)
             break
         open_ones = (F.col("chance") > 0) & (F.col("chance") < 1)

@@ -6,6 +6,7 @@ import string
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderpulse.llm import mixing, near_dedup, packing, secrets, token_attribution
@@ -93,6 +94,17 @@ def test_mix_reaches_targets_and_repeats_itself(docs):
     assert mixing.mix(docs.limit(0), mixing.repeating_weights).count() == 0
 
 
+def test_small_sources_are_landed_beside_large_ones(spark):
+    drawn = random.Random(7)
+    small = [(i, "w " * drawn.randint(50, 900), f"small{i % 8}") for i in range(96)]
+    large = [(i, "w", "large") for i in range(100, 101 + mixing.BLOCK)]
+    docs = spark.createDataFrame(small + large, "doc_id int, text string, source string")
+    mixed = mixing.mix(docs, lambda names: [1.0] * len(names), share=0.5).join(docs.select("doc_id", "source"), "doc_id")
+    taken = mixed.where("source != 'large'").groupBy("source").agg(
+        F.sum(mixed["size"] * mixed["copies"]).alias("words"), F.first("target").alias("target")).collect()
+    assert len(taken) == 8 and all(abs(r["words"] - r["target"]) < 0.01 * r["target"] for r in taken)
+
+
 def test_packed_pieces_cover_every_document(docs, rows):
     found = packing.pack_documents(docs, mixing.word_count(docs["text"]), (64, 128)).collect()
     taken = {}
