@@ -1,7 +1,7 @@
 """orderpulse: food-order analytics on Spark.
 
 Raw JSON order messages are validated and normalized into clean orders,
-counted per dish, kitchen and city, folded into keyed serving tables, and
+counted per dish, kitchen and city, folded into serving tables, and
 turned into leaderboards, dashboard figures and load-balancing advice, in
 batch and as Structured Streaming jobs.
 """

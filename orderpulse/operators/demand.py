@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.operators.ranking import global_position
-
-from orderpulse.operators.ranking import top_per_group
+from orderpulse.operators.ranking import global_position, top_per_group
 
 FOOD = "food"
 RESTAURANT = "restaurant"
@@ -59,19 +57,31 @@ def latest_orders(clean: DataFrame) -> DataFrame:
         "order_id", "_last.food_item", "_last.restaurant_id", "_last.location")
 
 
-def long_counts(clean: DataFrame) -> DataFrame:
-    """The three totals in one long table (dimension, location, food_item, restaurant_id, count)."""
+def long_form(food: DataFrame, load: DataFrame, city: DataFrame) -> DataFrame:
+    """The three count tables as one (dimension, location, food_item, restaurant_id, count)."""
     null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    food = food_trends(clean).select(F.lit(FOOD).alias("dimension"), null_s.alias("location"),
-                                     "food_item", null_l.alias("restaurant_id"), "count")
-    rest = restaurant_load(clean).select(F.lit(RESTAURANT).alias("dimension"), null_s.alias("location"),
-                                         null_s.alias("food_item"), "restaurant_id",
-                                         F.col("order_count").alias("count"))
-    city = city_demand(clean).select(F.lit(CITY_FOOD).alias("dimension"), "location", "food_item",
-                                     null_l.alias("restaurant_id"), "count")
+    food = food.select(F.lit(FOOD).alias("dimension"), null_s.alias("location"), "food_item",
+                       null_l.alias("restaurant_id"), "count")
+    rest = load.select(F.lit(RESTAURANT).alias("dimension"), null_s.alias("location"), null_s.alias("food_item"),
+                       "restaurant_id", F.col("order_count").alias("count"))
+    city = city.select(F.lit(CITY_FOOD).alias("dimension"), "location", "food_item", null_l.alias("restaurant_id"),
+                       "count")
     return food.unionByName(rest).unionByName(city)
 
 
+def from_long_form(totals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Dish totals, kitchen loads and city demand out of a table in long form."""
+    by = F.col("dimension")
+    return (totals.where(by == FOOD).select("food_item", "count"),
+            totals.where(by == RESTAURANT).select("restaurant_id", F.col("count").alias("order_count")),
+            totals.where(by == CITY_FOOD).select("location", "food_item", "count"))
+
+
+def long_counts(clean: DataFrame) -> DataFrame:
+    """The three totals of clean orders in long form."""
+    return long_form(food_trends(clean), restaurant_load(clean), city_demand(clean))
+
+
 def top_food_by_city(demand: DataFrame) -> DataFrame:
     """(city, top_food, count): the most ordered dish per city, ties to the lowest dish."""
     rows = demand.where(F.col("count").isNotNull())

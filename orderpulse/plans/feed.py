@@ -73,7 +73,7 @@ def city_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest clean order per id, written as the keyed latest_orders table."""
+    """The newest clean order per id, written as the latest_orders table."""
     return write_and_read(demand.latest_orders(_clean(spark, folder)), "latest_orders")
 
 

@@ -11,7 +11,7 @@ from orderpulse.plans.feed import _strip_sql, write_and_read
 from orderpulse.session import fresh_folder
 from orderpulse.plans.upserts import long_form
 from orderpulse.sinks import serving
-from orderpulse.sinks.topic import publish_to_folder
+from orderpulse.sinks.topic import publish
 from orderpulse.sources import tables
 
 
@@ -41,10 +41,10 @@ def encode_orders(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value"))
 
 
-def publish_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The export as order messages, written where a topic would take them."""
+def publish_history(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+    """The export as order messages, sent to the order topic at ``servers``, or to a folder without a broker."""
     messages = write_and_read(encoding.legacy_messages(tables.order_history(spark, folder)), "legacy_messages")
-    publish_to_folder(messages, fresh_folder(spark, "food_orders"))
+    publish(messages, servers)
     return messages
 
 

@@ -9,8 +9,8 @@ ranges of offsets it has applied.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from orderpulse.operators import demand
 from orderpulse.plans import feed
 from orderpulse.session import fresh_folder
 from orderpulse.sinks import serving as S
@@ -50,18 +50,8 @@ def merge_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def long_form(store: S.ServingStore) -> DataFrame:
-    """The three count tables of ``store`` as (dimension, location, food_item, restaurant_id, count)."""
-    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    food = store.table(S.FOOD_TRENDS).select(
-        F.lit("food").alias("dimension"), null_s.alias("location"), "food_item",
-        null_l.alias("restaurant_id"), "count")
-    rest = store.table(S.RESTAURANT_LOAD).select(
-        F.lit("restaurant").alias("dimension"), null_s.alias("location"), null_s.alias("food_item"),
-        "restaurant_id", F.col("order_count").alias("count"))
-    city = store.table(S.CITY_DEMAND).select(
-        F.lit("city_food").alias("dimension"), "location", "food_item",
-        null_l.alias("restaurant_id"), "count")
-    return food.unionByName(rest).unionByName(city)
+    """The three count tables of ``store`` in one table."""
+    return demand.long_form(*(store.table(name) for name in S.COUNT_TABLES))
 
 
 def serving_tables_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The serving tables and the batch job that folds order messages into them.
 
-Four keyed tables hold running totals and the latest row per order:
+Four tables hold running totals and the latest row per order:
 
     food_trends      food_item            -> count
     restaurant_load  restaurant_id        -> order_count
     city_demand      location, food_item  -> count
     latest_orders    order_id             -> food_item, restaurant_id, location, seq
 
-Applying a batch of messages counts each message at most once, in whatever
+Each batch joins the tables' last snapshots with its own totals and writes the
+next ones.  Applying a batch of messages counts each message at most once, in whatever
 order messages arrive.  The store keeps, per topic partition, the ranges of
 offsets it has applied; only messages outside of them are new.  Offsets
 mostly follow each other, so the ranges are few.  The log of ranges is
@@ -23,7 +24,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from orderpulse import schemas
 from orderpulse.operators import cleansing, demand
-from orderpulse.sinks.keyed import KeyedTable, path_exists
+from orderpulse.sinks.snapshots import SnapshotTable, finished_batches
 
 FOOD_TRENDS = "food_trends"
 RESTAURANT_LOAD = "restaurant_load"
@@ -70,26 +71,20 @@ COUNTERS = {
 
 
 def add_counts(old: DataFrame, delta: DataFrame, keys: list[str], count: str) -> DataFrame:
-    """Rows of ``delta`` with the stored count added (a stored null counts as 0).
-
-    Only keys present in ``delta`` are returned: those are the rows a batch
-    changes.  ``delta`` has one row per key, so this join is one row per
-    touched key on both sides.
-    """
-    joined = delta.alias("d").join(old.alias("o"), on=keys, how="left")
-    total = F.coalesce(F.col(f"o.{count}"), F.lit(0)) + F.col(f"d.{count}")
-    return joined.select(*keys, total.cast("bigint").alias(count))
+    """The table ``old`` with the counts of ``delta`` added (a stored null counts as 0)."""
+    return (old.select(*keys, count).unionByName(delta.select(*keys, count)).groupBy(*keys)
+            .agg(F.sum(F.coalesce(count, F.lit(0))).alias(count)))
 
 
 def newer_latest(old: DataFrame, batch_latest: DataFrame) -> DataFrame:
-    """Rows of ``batch_latest`` that are newer than the stored row for their id.
+    """The newest row per order id of both tables.
 
     Stored rows without a seq come from before the feed and always lose.
     """
-    joined = batch_latest.alias("n").join(old.select("order_id", F.col("seq").alias("_old_seq")),
-                                          on="order_id", how="left")
-    keep = F.col("_old_seq").isNull() | (F.col("n.seq") > F.col("_old_seq"))
-    return joined.where(keep).select("order_id", "food_item", "restaurant_id", "location", "n.seq")
+    values = ["food_item", "restaurant_id", "location", "seq"]
+    last = F.max_by(F.struct(*values), F.struct(F.col("seq").isNotNull(), "seq")).alias("_l")
+    both = old.select("order_id", *values).unionByName(batch_latest.select("order_id", *values))
+    return both.groupBy("order_id").agg(last).select("order_id", *[f"_l.{v}" for v in values])
 
 
 def latest_with_seq(clean: DataFrame) -> DataFrame:
@@ -122,9 +117,8 @@ class ServingStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.tables = tuple(tables)
-        self.keyed = {name: KeyedTable(spark, f"{self.path}/{name}", *TABLE_LAYOUT[name][:2])
-                      for name in ALL_TABLES}
-        self.applied = KeyedTable(spark, f"{self.path}/_applied", APPLIED, ["topic_partition", "chunk", "first_offset"])
+        self.snapshots = {name: SnapshotTable(spark, f"{self.path}/{name}", TABLE_LAYOUT[name][0]) for name in ALL_TABLES}
+        self.applied = SnapshotTable(spark, f"{self.path}/_applied", APPLIED)
         self.landed_path = f"{self.path}/_landed"
 
     # -- reads ------------------------------------------------------------
@@ -137,9 +131,7 @@ class ServingStore:
 
     def table(self, name: str) -> DataFrame:
         """The table as of the last committed batch, in its serving columns."""
-        done = self.committed()
-        before = (max(done) + 1) if done else 0
-        rows = self.keyed[name].read(before=before)
+        rows = self.snapshots[name].read(before=self.next_batch())
         if name == LATEST_ORDERS:
             return rows.select(*schemas.LATEST_ORDERS.fieldNames())
         return rows
@@ -148,13 +140,9 @@ class ServingStore:
         return self.landed().where(F.col("reason").isNotNull()).select("seq", "value", "reason")
 
     def landed(self) -> DataFrame:
-        done = self.committed()
-        schema = StructType(list(LANDED.fields) + [StructField("batch", LongType(), True)])
-        if not done or not path_exists(self.spark, self.landed_path):
-            return self.spark.createDataFrame([], LANDED)
-        # Batches are numbered without gaps, and one beyond the last committed is unfinished.
-        return (self.spark.read.schema(schema).option("basePath", self.landed_path)
-                .parquet(self.landed_path).where(F.col("batch") <= max(done)).drop("batch"))
+        last = self.next_batch() - 1
+        done = [f"{self.landed_path}/batch={n}" for n in finished_batches(self.spark, self.landed_path) if n <= last]
+        return self.spark.read.schema(LANDED).parquet(*done) if done else self.spark.createDataFrame([], LANDED)
 
     # -- writes -----------------------------------------------------------
     def seed(self, stored: dict[str, DataFrame]) -> None:
@@ -168,11 +156,11 @@ class ServingStore:
                 # A stored null count means nothing counted yet: start it at 0.
                 _, keys, count = TABLE_LAYOUT[name]
                 rows = rows.select(*keys, F.coalesce(F.col(count), F.lit(0)).cast("bigint").alias(count))
-            self.keyed[name].write_full(0, rows)
+            self.snapshots[name].write(0, rows)
         self._commit(0, self.spark.createDataFrame([], APPLIED))
 
     def _commit(self, batch_id: int, offsets: DataFrame) -> None:
-        self.applied.write_full(batch_id, offsets)
+        self.applied.write(batch_id, offsets)
 
     def apply(self, messages: DataFrame) -> int:
         """Fold the messages not yet applied into the tables; return the batch id.
@@ -200,14 +188,14 @@ class ServingStore:
         clean = landed.where(F.col("reason").isNull()).select(*cleansing.CLEAN_COLUMNS)
 
         for name in self.tables:
-            table = self.keyed[name]
+            table = self.snapshots[name]
             old = table.read(before=batch_id)
             if name == LATEST_ORDERS:
                 rows = newer_latest(old, latest_with_seq(clean))
             else:
                 _, keys, count = TABLE_LAYOUT[name]
                 rows = add_counts(old, COUNTERS[name](clean), keys, count)
-            table.write_batch(batch_id, rows)
+            table.write(batch_id, rows)
 
         self._commit(batch_id, offset_ranges(landed, done))
         return batch_id

@@ -1 +1 @@
-"""Readers, writers and keyed tables."""
+"""Readers of the order tables."""

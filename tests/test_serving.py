@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderpulse.operators import cleansing, demand
-from orderpulse.operators import reports
+from orderpulse.operators import cleansing, demand, insights, reports
 from orderpulse.plans import history, stored, streams, upserts
 from orderpulse.sinks import serving as S
-from orderpulse.sinks.keyed import KeyedTable
+from orderpulse.sinks.named import LIVE_DATABASE
+from orderpulse.sinks.snapshots import SnapshotTable
 from orderpulse.sources import tables
 from orderpulse.streaming import jobs
 from orderpulse.streaming.source import file_order_stream
@@ -67,7 +69,6 @@ def test_stream_resumes_after_restart_without_double_counting(spark, sf0001, scr
     expected = demand.long_counts(clean).select(
         "dimension", "location", "food_item", "restaurant_id", F.col("count").cast("bigint"))
     assert _rows(s.totals.read()) == _rows(expected)
-    assert _rows(s.food_trends.read()) == _rows(demand.food_trends(clean))
     landed = jobs.clean_of(s.landed())
     assert landed.count() == clean.count() == landed.select("seq").distinct().count()
 
@@ -114,22 +115,100 @@ def test_late_messages_count_once(spark, scratch_dir):
     assert _rows(store.applied.read()) == [(3, 0, 0, 9)]
 
 
-def test_keyed_table_replays_a_full_copy_and_stays_small(spark, scratch_dir):
-    table = KeyedTable(spark, f"{scratch_dir}/keyed", StructType.fromDDL("k bigint, v bigint"), ["k"])
+def test_snapshots_survive_replays_and_expire(spark, scratch_dir):
+    table = SnapshotTable(spark, f"{scratch_dir}/table", StructType.fromDDL("k bigint, v bigint"), ["k"], kept_for=0)
 
     def batch(i):
-        return spark.range(3).select((F.col("id") + i % 5).alias("k"), F.lit(i).cast("bigint").alias("v"))
+        # One key is null.
+        return spark.range(3).select(F.nullif(F.col("id") + i % 5, F.lit(3)).alias("k"), F.lit(i).cast("bigint").alias("v"))
 
     expected = {}
-    for i in range(40):
-        table.write_batch(i, batch(i))
-        if i == 16:
-            table.write_batch(i, batch(i))
-        expected.update({k + i % 5: i for k in range(3)})
-        if i in (16, 17, 39):
-            assert dict(_rows(table.read())) == expected
-    left = [name for kind in ("full", "delta") for name in os.listdir(f"{scratch_dir}/keyed/{kind}")]
-    assert len(left) <= 2 + 24
+    for i in range(8):
+        table.upsert(i, batch(i))
+        if i in (0, 5):
+            table.upsert(i, batch(i))
+        expected.update({None if k + i % 5 == 3 else k + i % 5: i for k in range(3)})
+        assert dict(_rows(table.read())) == expected
+    assert table.batches() == [6, 7]
+    # What another run wrote is left alone.
+    again = SnapshotTable(spark, table.path, table.schema, ["k"], kept_for=0)
+    for i in range(8, 12):
+        again.upsert(i, batch(i))
+    assert again.batches() == [6, 7, 10, 11]
+
+
+def _in_parts(folder: str, inbox: str, parts: int):
+    """Put the messages of ``folder`` into ``inbox`` part by part, in order of arrival; yields after each."""
+    source = pq.read_table(os.path.join(folder, "order_messages.parquet")).sort_by("seq")
+    os.makedirs(inbox)
+    size = -(-len(source) // parts)
+    for i in range(parts):
+        pq.write_table(source.slice(i * size, size), f"{inbox}/.part-{i}")
+        os.utime(f"{inbox}/.part-{i}", (1_780_000_000 + 60 * i,) * 2)
+        os.rename(f"{inbox}/.part-{i}", f"{inbox}/part-{i}.parquet")
+        yield i
+
+
+def test_a_dashboard_that_refreshes_every_3_seconds_keeps_its_readers(spark, sf0001, scratch_dir):
+    s = jobs.OrderStreams(spark, f"{scratch_dir}/streams", jobs.EVERY_3_SECONDS, LIVE_DATABASE)
+    inbox = f"{scratch_dir}/inbox"
+    parts = _in_parts(sf0001, inbox, 7)
+    next(parts)
+    queries = [s.land(file_order_stream(spark, inbox, max_files_per_trigger=1))]
+    deadline = time.monotonic() + 150
+
+    def refreshed(times: int) -> None:
+        while len(s.dashboard.batches()) < times:
+            assert time.monotonic() < deadline and all(q.isActive for q in queries)
+            time.sleep(0.3)
+
+    try:
+        while not os.path.exists(f"{s.landed_path}/_spark_metadata"):
+            assert time.monotonic() < deadline
+            time.sleep(0.3)
+        queries.append(s.count_totals(jobs.clean_of(s.landed_stream()), after=s.refresh_dashboard))
+        refreshed(1)
+        opened = spark.table(f"{LIVE_DATABASE}.dashboard")
+        first = _rows(opened)
+        for i in parts:
+            refreshed(i)
+        refreshed(6)
+        assert _rows(opened) == first
+        clean = cleansing.clean_orders(tables.raw_lines(spark, sf0001)).count()
+        total = "SELECT count FROM food_live.dashboard WHERE section = 'total_orders'"
+        while spark.sql(total).collect()[0][0] != clean:
+            assert time.monotonic() < deadline
+            time.sleep(0.3)
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def test_a_failed_table_write_stops_only_its_own_query(spark, sf0001, scratch_dir):
+    inbox, root = f"{scratch_dir}/inbox", f"{scratch_dir}/streams"
+    exact = cleansing.clean_orders(tables.raw_lines(spark, sf0001))
+    for part in _in_parts(sf0001, inbox, 3):
+        s = jobs.OrderStreams(spark, root, jobs.AVAILABLE_NOW)
+        jobs.await_all([s.land(file_order_stream(spark, inbox))])
+        clean = jobs.clean_of(s.landed_stream())
+        if part == 1:
+            # A file where the next snapshot belongs makes this table's write fail.
+            blocked = f"{root}/{S.RESTAURANT_LOAD}"
+            os.rename(blocked, f"{blocked}-aside")
+            open(blocked, "w").close()
+        queries = [*[s.count_table(name, clean) for name in S.COUNT_TABLES], s.track_latest(clean)]
+        if part == 1:
+            with pytest.raises(RuntimeError, match=f"failed: {S.RESTAURANT_LOAD}-[^,]*$"):
+                jobs.await_all(queries)
+            so_far = jobs.clean_of(s.landed())
+            assert _rows(s.serving[S.FOOD_TRENDS].read()) == _rows(demand.food_trends(so_far))
+            assert _rows(s.latest_orders()) == _rows(demand.latest_orders(so_far))
+            os.remove(blocked)
+            os.rename(f"{blocked}-aside", blocked)
+        else:
+            jobs.await_all(queries)
+    assert _rows(s.serving_long_form()) == _rows(demand.long_counts(exact))
+    assert _rows(s.latest_orders()) == _rows(demand.latest_orders(exact))
 
 
 def test_changelog_and_counts_share_a_root_across_restarts(spark, sf0001, scratch_dir):
@@ -150,7 +229,8 @@ def test_changelog_and_counts_share_a_root_across_restarts(spark, sf0001, scratc
     assert _rows(s.latest_orders()) == _rows(demand.latest_orders(exact))
     assert _rows(s.totals.read()) == _rows(s.changelog_totals.read())
     assert _rows(s.rejects()) == _rows(cleansing.rejected_orders(tables.raw_lines(spark, sf0001)))
-    assert s.insights_snapshots.read().count() >= 1
+    assert _rows(s.insights.read()) == _rows(insights.insights(
+        demand.food_trends(exact), demand.restaurant_load(exact), demand.city_demand(exact)))
 
 
 def test_dashboard_stream_equals_its_parts(spark, sf0001):
