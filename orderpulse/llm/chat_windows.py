@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.tokenizers import encoding
+from orderpulse.llm.tokenizers import encode, encoding
 
 BUDGET = 1024
 HISTORY = 256
@@ -173,7 +173,7 @@ def format_conversations(turns: DataFrame, vocabulary: Broadcast, budget: int =
                     if cut is not None and cut.new:
                         out.append({"conv_id": open_part[0], **cut.window()})
                     open_part = conv_id, part
-                    cut = Windows(lambda s: len(encoder.encode_ordinary(s)), budget, history, number=part << 32)
+                    cut = Windows(lambda s: len(encode(encoder, s)), budget, history, number=part << 32)
                 if place == OWN:
                     out.extend({"conv_id": conv_id, **w} for w in cut.add(role or "", text or ""))
                 else:

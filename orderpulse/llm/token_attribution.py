@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.tables import corpus_table
-from orderpulse.llm.tokenizers import encoding, vocabulary_file
+from orderpulse.llm.tokenizers import encode, encoding, vocabulary_file
 
 #: A crossing token goes to the section of its first byte, or to the one that holds most of it (the earlier if equal).
 RULES = ("first", "most")
+#: Sections that a task holds before it passes them on; those of one text stay together.
+HELD = 100_000
 
 
 def attribute(token_ends: np.ndarray, section_starts: np.ndarray, rule: str = "first") -> np.ndarray:
@@ -60,26 +62,32 @@ def section_tokens(docs: DataFrame, vocabulary: Broadcast, rule: str = "first",
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(vocabulary.value)
         lengths = np.array([len(encoder.decode_single_token_bytes(i)) for i in range(encoder.n_vocab)])
+
+        def listed(batch: pa.RecordBatch, rows: list, parts: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.repeat(*np.array(rows).T))),
+                 *(pa.array(np.concatenate(column), pa.int64()) for column in zip(*parts))],
+                names=["doc_id", "section", "start", "n_chars", "tokens", "doc_tokens"])
+
         for batch in batches:
-            rows, columns = [], [[] for _ in range(5)]
+            rows, parts, held = [], [], 0
             for i, value in enumerate(batch.column(1)):
                 text = value.as_py() or ""
                 raw = text.encode()
                 starts = line_starts(raw)
-                ends = np.cumsum(lengths[encoder.encode_ordinary(text)], dtype=np.int64)
+                ends = np.cumsum(lengths[encode(encoder, text)], dtype=np.int64)
                 tokens = attribute(ends, starts, rule)
                 # Bytes that begin a character, counted up to each section.
                 begun = np.concatenate([[0], np.cumsum(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)])
                 at = begun[np.append(starts, len(raw))]
-                rows.append(np.full(len(starts), i))
-                for column, part in zip(columns, (np.arange(len(starts)), at[:-1], np.diff(at), tokens,
-                                                  np.full(len(starts), len(ends)))):
-                    column.append(part)
+                rows.append((i, len(starts)))
+                parts.append((np.arange(len(starts)), at[:-1], np.diff(at), tokens, np.full(len(starts), len(ends))))
+                held += len(starts)
+                if held >= HELD:
+                    yield listed(batch, rows, parts)
+                    rows, parts, held = [], [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.concatenate(rows))),
-                     *(pa.array(np.concatenate(c), pa.int64()) for c in columns)],
-                    names=["doc_id", "section", "start", "n_chars", "tokens", "doc_tokens"])
+                yield listed(batch, rows, parts)
 
     return docs.select(F.col(id_column).cast("bigint"), F.col(text_column)).mapInArrow(
         counted, "doc_id bigint, section bigint, start bigint, n_chars bigint, tokens bigint, doc_tokens bigint")
