@@ -20,7 +20,9 @@ share of false discoveries.  The others are reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import erfc, sqrt
 
 import numpy as np
@@ -121,9 +123,10 @@ def find(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int, fl
              for start, end, size in ((*m.span(), m.end(group) - m.start(group)) for m in pattern.finditer(text))
              if size >= least]
     known.sort()
+    # How far the known forms reach that start before each place; one touches a candidate if they reach into it.
+    begins, reach = [start for start, *_ in known], [0, *accumulate((end for *_, end in known), max)]
     spans = candidates(text)
-    chances = {(i, j): randomness(text[i:j]) for i, j, _ in spans
-               if not any(start < j and i < end for start, _, end in known)}
+    chances = {(i, j): randomness(text[i:j]) for i, j, _ in spans if reach[bisect_left(begins, j)] <= i}
     others = [(i, j, chances[i, j], [(*x, chances[x]) for x in around if x in chances])
               for i, j, around in spans if (i, j) in chances]
     return [(KINDS[k][0], start, end) for start, k, end in known], others
