@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.labelled import labelled_sample
-from orderpulse.llm.tables import corpus_table
+from orderpulse.llm.tables import corpus_table, stored
 from orderpulse.llm.word_hashes import (CASELESS_VALUES, NOT_ALPHANUMERIC, find_words, hash_words, in_slices, mixed,
                                          text_bytes)
 
 TRAINING_DOCUMENTS = 12_000
+#: Features that a model has at most; the clearest ones are taken.
+MOST_FEATURES = 20_000
 #: Bytes of a word's beginning that count as a feature of their own.
 BEGINNINGS = (5, 7)
 #: Standard deviations by which a feature must exceed its expected number of toxic documents.
@@ -71,17 +73,24 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
+def _telling(bad, seen, rate):
+    """Whether a feature stands in toxic documents clearly more often than in others; numbers, arrays or columns.
+
+    It was ``seen`` in so many documents, of which ``bad`` are toxic; ``rate``
+    is the share of toxic ones among all.
+    """
+    return (bad >= 3) & (bad >= 0.5 * seen) & (bad - seen * rate >= CLEARLY * (seen * rate * (1 - rate)) ** 0.5)
+
+
 def telling(docs: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Features that stand in toxic documents clearly more often than in others."""
+    """The telling features of documents that are given as their distinct features."""
     if not len(docs) or not toxic.any():
         return np.zeros(0, np.uint64)
     known, seen = np.unique(np.concatenate(docs), return_counts=True)
     bad = np.zeros(len(known))
     for row in (d for d, t in zip(docs, toxic) if t):
         bad[np.searchsorted(known, row)] += 1
-    rate = toxic.mean()
-    expected = seen * rate
-    return known[(bad >= 3) & (bad >= 0.5 * seen) & (bad - expected >= CLEARLY * np.sqrt(expected * (1 - rate)))]
+    return known[_telling(bad, seen, toxic.mean())]
 
 
 def severity_grades(docs: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
@@ -142,20 +151,38 @@ def fit(docs: list[np.ndarray], grades: np.ndarray, steps: int = 400) -> Severit
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Severity:
-    """Fit to at most ``most`` labelled documents (label column ``toxic``, 0 or 1)."""
+    """Fit to at most ``most`` labelled documents (label column ``toxic``, 0 or 1).
+
+    Features are counted and chosen in Spark.  The driver gets each
+    document's label and chosen features, however long its text is.
+    """
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = []
-            for part in in_slices(batch.column(0)):
-                found, at = features(part)
-                lists += [np.unique(found[i:j]).view(np.int64) for i, j in zip(at[:-1], at[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(lists, pa.list_(pa.int64()))],
+            for i in range(0, batch.num_rows, 256):
+                part = batch.slice(i, 256)
+                found, at = features(part.column(0))
+                lists = [np.unique(found[i:j]).view(np.int64) for i, j in zip(at[:-1], at[1:])]
+                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(lists, pa.list_(pa.int64()))],
+                                                 names=["label", "features"])
+
+    rows = stored(labelled_sample(docs, labels, "toxic", most)
+                  .mapInArrow(described, "label int, features array<bigint>"), "features")
+    counts = rows.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.sum("label").alias("bad"), F.count("*").alias("seen"))
+    rate = F.lit(rows.agg(F.avg("label")).first()[0] or 0.0)
+    clear = (F.col("bad") - F.col("seen") * rate) / F.sqrt("seen")
+    chosen = np.sort(counts.where(_telling(F.col("bad"), F.col("seen"), rate)).orderBy(clear.desc(), "feature")
+                     .limit(MOST_FEATURES).toPandas()["feature"].to_numpy(np.int64))
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [np.intersect1d(np.asarray(x.values, np.int64), chosen, assume_unique=True) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, pa.list_(pa.int64()))],
                                              names=["label", "features"])
 
-    rows = (labelled_sample(docs, labels, "toxic", most)
-            .mapInArrow(described, "label int, features array<bigint>").toArrow())
-    docs = [np.asarray(x.values, np.int64).view(np.uint64) for x in rows["features"]]
-    toxic = rows["label"].to_numpy() == 1
+    found = rows.mapInArrow(reduced, rows.schema).toArrow()
+    docs = [np.sort(np.asarray(x.values, np.int64).view(np.uint64)) for x in found["features"]]
+    toxic = found["label"].to_numpy() == 1
     return fit(docs, severity_grades(docs, toxic))
 
 
