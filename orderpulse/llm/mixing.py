@@ -9,11 +9,13 @@ expected number of words, until one of them is 0 or 1.  What remains is at
 most two undecided documents per block; these go through the same again.  As
 soon as a source fits into one block, it is landed: its last documents are
 decided together, so that its words come closest to the target.
+
+Sources are rows of a table too, so there may be any number of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from random import Random
 
 import numpy as np
@@ -22,11 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.tables import corpus_table, stored
+from orderpulse.operators.ranking import global_position, running_totals
 
 #: Documents that one task balances together.
 BLOCK = 8192
-#: Sources with targets of their own.  Finer origins belong into the text's metadata.
-MOST_SOURCES = 100_000
 #: Documents per source that are decided together in the end.
 LANDING = 12
 #: Copies of a document at most.
@@ -38,28 +39,31 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
-def targets(sizes: Sequence[int], weights: Sequence[float], share: float = 1.0,
-            most_copies: float = MOST_COPIES) -> list[float]:
-    """Words to take from each source.
+def targets(sources: DataFrame, share: float = 1.0, most_copies: float = MOST_COPIES) -> DataFrame:
+    """``sources`` (source, place, size and weight, whole numbers) with the target, the words to take from each.
 
     ``share`` of all words is split by weight.  No source gives more than
     ``most_copies`` times its size; what it can't give goes to the others by
-    their weights.
+    their weights.  A source without weight gives nothing.
+
+    Sources reach their limit in the order of size to weight.  So running
+    totals in that order tell for each what would be left to split if all
+    before it were at their limit, and thereby whether it is at its own.
     """
-    out = [0.0] * len(sizes)
-    left, free = share * sum(sizes), {i for i, w in enumerate(weights) if w > 0}
-    while free:
-        total = sum(weights[i] for i in sorted(free))
-        full = {i for i in free if left * weights[i] / total > most_copies * sizes[i]}
-        if not full:
-            for i in free:
-                out[i] = left * weights[i] / total
-            break
-        for i in sorted(full):
-            out[i] = float(most_copies * sizes[i])
-            left -= out[i]
-        free -= full
-    return out
+    weight, limit = F.greatest(F.coalesce("weight", F.lit(0)), F.lit(0)), most_copies * F.col("size")
+    ordered = running_totals(sources.where(weight > 0), [F.col("size") / F.col("weight"), F.col("place")],
+                             {"sizes": F.col("size"), "weights": F.col("weight")})
+    words = sources.agg(F.coalesce(F.sum("size"), F.lit(0))).scalar() * share
+    weights = sources.agg(F.sum(weight)).scalar()
+    left = words - most_copies * (F.col("sizes") - F.col("size"))
+    full = left * F.col("weight") > limit * (weights - F.col("weights") + F.col("weight"))
+    ordered = ordered.withColumn("full", full)
+    open_ones = ordered.where("not full").agg(F.sum("weight")).scalar()
+    spent = ordered.where("full").agg(F.coalesce(F.sum("size"), F.lit(0))).scalar() * most_copies
+    found = ordered.withColumn("target", F.when(F.col("full"), limit)
+                               .otherwise((words - spent) * F.col("weight") / open_ones).cast("double"))
+    return found.select(*sources.columns, "target").unionByName(
+        sources.where(weight <= 0).withColumn("target", F.lit(0.0)))
 
 
 def balance(chances: list[float], sizes: list[float], draw: Random) -> list[float]:
@@ -93,12 +97,6 @@ def balance(chances: list[float], sizes: list[float], draw: Random) -> list[floa
         held = [i for i in held if 0 < out[i] < 1]
 
 
-def _decided(group: pd.DataFrame, decide: Callable[[list[float], list[float], Random], list[float]]) -> pd.DataFrame:
-    group = group.sort_values(["order", "doc_id", "size"], kind="stable", ignore_index=True)
-    draw = Random(int(group["order"].iloc[0]))
-    return group.assign(chance=decide(group["chance"].tolist(), group["size"].astype(float).tolist(), draw))
-
-
 def land(chances: list[float], sizes: list[float], draw: Random) -> list[float]:
     """Like ``balance``, and decide the last documents so that the words come closest to what was expected.
 
@@ -119,44 +117,54 @@ def land(chances: list[float], sizes: list[float], draw: Random) -> list[float]:
     return out
 
 
-def _block_decided(group: pd.DataFrame) -> pd.DataFrame:
-    return _decided(group, land if group["blocks"].iloc[0] <= 1 else balance)
+def _decided(group: pd.DataFrame) -> pd.DataFrame:
+    """Decide the documents of one task, block by block; a source's only block is landed."""
+    group = group.sort_values(["part", "order", "doc_id", "size"], kind="stable", ignore_index=True)
+    ends = [*np.flatnonzero(np.diff(group["part"])) + 1, len(group)]
+    chances, sizes, orders, blocks = (group[c].tolist() for c in ("chance", "size", "order", "blocks"))
+    out = []
+    for i, j in zip([0, *ends], ends):
+        decide = land if blocks[i] <= 1 else balance
+        out += decide(chances[i:j], list(map(float, sizes[i:j])), Random(orders[i]))
+    return group.assign(chance=out)
 
 
-def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], share: float = 1.0,
+def mix(docs: DataFrame, weigh: Callable[[Column, Column], Column], share: float = 1.0,
         id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """How often each document goes into the mix.
 
-    ``weigh`` gets the names of all sources by code point, null last, and
-    returns their weights.  Returns doc_id, size, source_size, target (the
-    source's) and copies, one row per input row, the same on every run.
+    ``weigh`` gives a source's weight, a whole number, by its name and its
+    place among all names by code point (from 0, null last).  Returns doc_id,
+    size, source_size, target (the source's) and copies, one row per input
+    row, the same on every run.
     Null and empty texts have size 0 and take part as documents.  A source
     without words gets no target and no copies.
     """
     rows = stored(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"),
                               word_count(F.col(text_column)).alias("size")), "sizes")
-    found = (rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
-             .orderBy(F.col("source").asc_nulls_last()).limit(MOST_SOURCES + 1).collect())
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    aims = targets([r["size"] for r in found], weigh([r["source"] for r in found]), share)
-    schema = "name string, source_size bigint, target double, rate double, blocks bigint"
-    plan = [(r["source"], r["size"], aim, min(aim / r["size"], MOST_COPIES) if r["size"] else 0.0,
-             -(-r["documents"] // BLOCK)) for r, aim in zip(found, aims)]
-
-    spark = docs.sparkSession
-    # One row per source, at most MOST_SOURCES.
-    sources = F.broadcast(spark.createDataFrame(plan, schema))
+    found = stored(rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")), "sources")
+    found = global_position(found, [F.col("source").isNull(), F.col("source")], "place").withColumn("place", F.col("place") - 1)
+    weight = weigh(F.col("source"), F.col("place")).cast("bigint").alias("weight")
+    aims = targets(found.select("*", weight), share)
+    # Read from files, so that the rows of a source that holds much of the corpus can be split in the join.
+    sources = stored(aims.select(
+        F.col("source").alias("name"), F.col("size").alias("source_size"), "target",
+        F.when(F.col("size") > 0, F.least(F.col("target") / F.col("size"), F.lit(float(MOST_COPIES))))
+        .otherwise(0.0).alias("rate"), "documents", F.ceil(F.col("documents") / BLOCK).alias("blocks")), "sources")
     rows = (rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
             .withColumn("order", F.xxhash64("doc_id", "size"))
             .withColumn("whole", F.floor("rate")).withColumn("chance", F.col("rate") - F.col("whole")))
-    decided, blocks, turn = [], max((p[4] for p in plan), default=1), 0
+    # Documents that are landed: those of small sources, and what the blocks of large ones leave.
+    landed = F.sum(F.when(F.col("blocks") <= 1, F.col("documents")).otherwise(2 * F.col("blocks")))
+    most, last = sources.agg(F.max("blocks"), landed).first()
+    decided, blocks, tasks, turn = [], most or 1, -(-(last or 1) // BLOCK), 0
     while True:
         block = F.pmod(F.xxhash64("order", F.lit(turn)), F.greatest("blocks", F.lit(1)))
-        kept = rows.select("doc_id", "source", "size", "source_size", "target", "blocks", "order", "whole", "chance")
-        moved = (kept.withColumn("block", block).groupBy("source", "block")
-                 .applyInPandas(_block_decided, kept.withColumn("block", block).schema))
-        moved = stored(moved, "balanced")
+        # Small sources share tasks; a task has as many documents as a block on average.
+        task = F.when(F.col("blocks") > 1, F.col("part")).otherwise(F.pmod("part", F.lit(tasks)))
+        kept = rows.select("doc_id", "source", "size", "source_size", "target", "blocks", "order", "whole", "chance",
+                           F.xxhash64("source", block).alias("part")).withColumn("task", task)
+        moved = stored(kept.groupBy("task").applyInPandas(_decided, kept.schema), "balanced")
         if blocks <= 1:
             decided.append(moved)
             break
@@ -172,9 +180,9 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], s
                       (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
 
 
-def repeating_weights(names: list[str | None]) -> list[float]:
+def repeating_weights(source: Column, place: Column) -> Column:
     """Weights 5, 2 and 1 in turn."""
-    return [(5.0, 2.0, 1.0)[i % 3] for i in range(len(names))]
+    return F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (place % 3 + 1).cast("int"))
 
 
 def mix_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +201,8 @@ def repeated(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
     Rows that repeat an id are one document here and all get its number of copies.
     """
-    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max("copies").alias("taken_copies"))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("taken_id")))
-            .withColumn("taken_copies", F.explode(F.sequence(F.lit(1), "taken_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # As one value each, documents keep their columns whatever these are called.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return (rows.join(copies, F.col("row.doc_id").eqNullSafe(copies["doc_id"]))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
