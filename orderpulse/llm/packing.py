@@ -4,6 +4,8 @@ Best fit, longest pieces first: a piece goes into the open sequence with the
 least room that holds it.  If none does, a new sequence is opened at the
 length that costs least per token it can expect to hold.  In the end every
 sequence shrinks to the smallest permitted length that holds its contents.
+
+A mix may repeat documents.  Copies of one never share a sequence.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.mixing import word_count
 from orderpulse.llm.tables import corpus_table, stored
+from orderpulse.llm.tokenizers import token_count, vocabulary_file
 
 LENGTHS = (512, 1024, 2048, 4096)
 #: Pieces that one task packs together.  Each such block leaves a few sequences partly filled.
@@ -29,10 +31,12 @@ def training_cost(length: int) -> float:
 
 
 def pack(pieces: Sequence[int], lengths: Sequence[int] = LENGTHS,
-         cost: Callable[[int], float] = training_cost) -> list[tuple[int, int, int]]:
+         cost: Callable[[int], float] = training_cost, owners: Sequence | None = None) -> list[tuple[int, int, int]]:
     """Sequence number, position in it and final sequence length of every piece.
 
     Pieces are numbers of tokens from 1 to the longest permitted length.
+    Those of equal size and owner follow each other and get a sequence each;
+    an owner of None is no one.
     """
     lengths = sorted(lengths)
     left = sum(pieces)
@@ -41,8 +45,22 @@ def pack(pieces: Sequence[int], lengths: Sequence[int] = LENGTHS,
     used: list[int] = []
     opened: list[int] = []
     placed = [(0, 0)] * len(pieces)
+    # Sequences that hold the last piece's owner stay out of reach until another one's turn.
+    last, aside = (0, None), []
+
+    def offer(free: int, number: int) -> None:
+        if free not in by_room:
+            insort(room, free)
+            by_room[free] = []
+        by_room[free].append(number)
+
     for i in sorted(range(len(pieces)), key=lambda i: (-pieces[i], i)):
         size = pieces[i]
+        own = size, owners[i] if owners else None
+        if own != last or own[1] is None:
+            for free, number in aside:
+                offer(free, number)
+            last, aside = own, []
         at = bisect_left(room, size)
         if at < len(room):
             free = room[at]
@@ -58,10 +76,7 @@ def pack(pieces: Sequence[int], lengths: Sequence[int] = LENGTHS,
         used[number] += size
         left -= size
         if free > size:
-            if free - size not in by_room:
-                insort(room, free - size)
-                by_room[free - size] = []
-            by_room[free - size].append(number)
+            aside.append((free - size, number))
     final = [lengths[bisect_left(lengths, n)] for n in used]
     return [(number, position, final[number]) for number, position in placed]
 
@@ -74,15 +89,18 @@ def pack_documents(docs: DataFrame, size: Column, lengths: Sequence[int] = LENGT
     longer than the longest sequence is cut into pieces of that length and a
     rest.  Returns one row per piece: doc_id, piece, first_token, tokens,
     sequence_id, position and sequence_length.  An empty document has one row
-    of 0 tokens without a sequence.  Repeated rows are packed each for
-    itself; pieces are dealt to tasks by a hash, so no document or source is
-    packed in one task alone.
+    of 0 tokens without a sequence.  Rows that repeat an id and a size are
+    copies: each is packed, but no sequence holds two of them.  Pieces are
+    dealt to tasks by a hash that differs between copies, so no document or
+    source is packed in one task alone.
     """
     longest = max(lengths)
+    # Written with the sizes, a row's number stays the same for all who read it.
     whole = stored(docs.select(F.col(id_column).alias("doc_id"),
-                               F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("bigint").alias("size")), "sizes")
+                               F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("bigint").alias("size"),
+                               F.monotonically_increasing_id().alias("row")), "sizes")
     last = F.greatest(F.ceil(F.col("size") / longest) - 1, F.lit(0)).cast("bigint")
-    pieces = (whole.select("doc_id", "size", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("piece"))
+    pieces = (whole.select("doc_id", "row", "size", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("piece"))
               .withColumn("first_token", F.col("piece") * longest)
               .withColumn("tokens", F.least(F.col("size") - F.col("first_token"), F.lit(longest))).drop("size"))
     blocks = whole.agg(F.greatest(F.ceil(F.sum(F.greatest(F.ceil(F.col("size") / longest), F.lit(1))) / BLOCK),
@@ -91,14 +109,15 @@ def pack_documents(docs: DataFrame, size: Column, lengths: Sequence[int] = LENGT
               "sequence_id string, position bigint, sequence_length bigint")
 
     def packed(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece", "tokens"], ignore_index=True)
-        number, position, length = zip(*pack(group["tokens"].tolist(), lengths))
+        group = group.sort_values(["doc_id", "piece", "tokens", "row"], ignore_index=True)
+        owners = [None if pd.isna(x) else x for x in group["doc_id"]]
+        number, position, length = zip(*pack(group["tokens"].tolist(), lengths, owners=owners))
         block = int(group["block"].iloc[0])
-        return group.drop(columns="block").assign(sequence_id=[f"{block}-{n}" for n in number],
-                                                  position=position, sequence_length=length)
+        return group.drop(columns=["block", "row"]).assign(sequence_id=[f"{block}-{n}" for n in number],
+                                                           position=position, sequence_length=length)
 
     filled = (pieces.where("tokens > 0")
-              .withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "tokens"), F.coalesce(blocks, F.lit(1))))
+              .withColumn("block", F.pmod(F.xxhash64("row", "piece"), F.coalesce(blocks, F.lit(1))))
               .groupBy("block").applyInPandas(packed, result))
     empty = pieces.where("tokens = 0").select(
         F.col("doc_id").cast("bigint"), "piece", "first_token", "tokens", F.lit(None).cast("string").alias("sequence_id"),
@@ -107,6 +126,6 @@ def pack_documents(docs: DataFrame, size: Column, lengths: Sequence[int] = LENGT
 
 
 def packing_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 512 to 4,096 words."""
+    """All documents packed into sequences of 512 to 4,096 tokens."""
     docs = corpus_table(spark, folder, "documents")
-    return pack_documents(docs, word_count(docs["text"]))
+    return pack_documents(docs, token_count(docs["text"], vocabulary_file(spark)))
