@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.tables import corpus_table, stored
+from orderpulse.llm.tables import corpus_table, row_key, stored
 
 #: What two texts may differ in and still count as equal: ASCII space, tab and line ends.
 IGNORED = r"[\x20\x09-\x0D]+"
@@ -32,12 +32,12 @@ def normalised(text: Column) -> Column:
 def recipes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One thin row per document: length, digest of the normalised text, and its chunks' identifiers."""
     text = F.col(text_column)
-    cut = docs.select(F.col(id_column).alias("doc_id"),
+    cut = docs.select(F.col(id_column).alias("doc_id"), row_key(id_column, text_column).alias("row_key"),
                       F.coalesce(F.length(text), F.lit(0)).alias("n_chars"),
                       normalised(text).alias("plain"))
     chunks = F.regexp_extract_all("plain", F.lit(CHUNK), F.lit(0))
     return cut.select(
-        "doc_id", "n_chars", F.sha2("plain", 256).alias("text_sha256"),
+        "doc_id", "row_key", "n_chars", F.sha2("plain", 256).alias("text_sha256"),
         F.transform(chunks, lambda c: F.struct(F.xxhash64(c).alias("id"),
                                                F.unhex(F.sha2(c, 256)).alias("digest"))).alias("chunks"))
 
@@ -57,7 +57,7 @@ def comparable(recipe_rows: DataFrame) -> DataFrame:
     unsure = ambiguous_ids(recipe_rows).agg(F.collect_list("id")).scalar()
     ids = F.col("chunks.id")
     return recipe_rows.select(
-        "doc_id", "n_chars", "text_sha256", ids.alias("ids"),
+        "doc_id", "row_key", "n_chars", "text_sha256", ids.alias("ids"),
         F.when(F.arrays_overlap(ids, unsure), F.col("chunks.digest"))
         .otherwise(F.array().cast("array<binary>")).alias("digests"))
 
@@ -65,8 +65,8 @@ def comparable(recipe_rows: DataFrame) -> DataFrame:
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every document the one of its equals that stays.
 
-    Returns doc_id, keep_id, group_size, kept and text_sha256, one row per
-    input row.  Texts are equal when they match after deleting ASCII white
+    Returns doc_id, keep_id, group_size, kept, text_sha256 and row_key, one row
+    per input row.  Texts are equal when they match after deleting ASCII white
     space; a null text counts as empty, and empty texts are equal.  The
     longest original stays, among those the one with the smallest id.  Rows
     that repeat an id with an equal text are one document and share its
@@ -77,14 +77,15 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     rows = comparable(stored(recipes(docs, id_column, text_column), "recipes"))
     best = F.min(F.struct((-F.col("n_chars")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"),
-                          F.col("doc_id").alias("keep_id")))
+                          F.col("doc_id").alias("keep_id"), F.col("row_key").alias("keep_key")))
     groups = (rows.groupBy("ids", "digests").agg(best.alias("best"), F.count("*").alias("group_size"))
-              .select("ids", "digests", "best.keep_id", "group_size"))
+              .select("ids", "digests", "best.keep_id", "best.keep_key", "group_size"))
     # Read back from files, the groups are shuffled by themselves, which lets Spark split a large group in the join.
     groups = stored(groups, "groups")
     return (rows.join(groups, ["ids", "digests"])
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+            .select("doc_id", "keep_id", "group_size",
+                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row_key") == F.col("keep_key"))).alias("kept"),
+                    "text_sha256", "row_key"))
 
 
 def duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.components import connected
-from orderpulse.llm.tables import corpus_table, stored
+from orderpulse.llm.tables import corpus_table, row_key, stored
 from orderpulse.llm.word_hashes import hash_shingles, hash_words, find_words, in_slices, mixed, text_bytes
 
 SHINGLE = 5
@@ -276,26 +276,29 @@ def _agreeing(a: str, b: str) -> Column:
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every document its group of near duplicates.
 
-    Returns doc_id, group_id (the smallest id of the group), group_size and
-    kept (true for the group's document with that id), one row per input
-    row.  Groups are connected by links of at least ``SIMILARITY``.  Texts
+    Returns doc_id, group_id (the smallest id of the group), group_size, kept
+    (true for the group's document with that id) and row_key, one row per
+    input row.  Groups are connected by links of at least ``SIMILARITY``.  Texts
     with the same words count as equal whatever their spacing; null and
     empty texts are equal to each other.  Rows that repeat an id with the
     same text share one answer; rows without an id belong to the group of
     their text.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"),
-                       F.xxhash64(id_column, text_column).alias("row_key"))
+                       row_key(id_column, text_column).alias("row_key"))
     common = common_shingles(docs)
     signed = stored(signatures(docs, common), "signatures")
     # Samples and bands follow from the words, so any row of a text has the right ones.
-    texts = stored(signed.groupBy("text_key").agg(
-        F.min("row_key").alias("row_key"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
-        F.first("samples").alias("samples"), F.first("bands").alias("bands")), "texts")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("least")
+    texts = stored(signed.groupBy("text_key").agg(least, F.count("*").alias("copies"), F.first("samples").alias("samples"),
+                                                  F.first("bands").alias("bands"))
+                   .withColumn("row_key", F.col("least.row_key")), "texts")
 
+    # Aggregates are written before they are joined back, which lets Spark split a large bucket in the join.
     buckets = texts.select("text_key", F.explode("bands").alias("bucket"))
-    shared = stored(buckets.join(buckets.groupBy("bucket").count().where("count > 1"), "bucket"), "buckets")
-    scores = shared.groupBy("text_key").agg(F.sum("count").alias("score"))
+    crowds = stored(buckets.groupBy("bucket").count().where("count > 1"), "buckets")
+    shared = stored(buckets.join(crowds, "bucket"), "buckets")
+    scores = stored(shared.groupBy("text_key").agg(F.sum("count").alias("score")), "scores")
     hubs = stored(shared.join(scores, "text_key").groupBy("bucket")
                   .agg(F.max(F.struct("score", "text_key")).alias("hub")).select("bucket", "hub.text_key")
                   .withColumnRenamed("text_key", "hub"), "hubs")
@@ -332,12 +335,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if not missed.isEmpty():
         roots = connected(stored(links.unionByName(verified(missed, docs, texts, common)), "links"))
 
-    grouped = (texts.select("text_key", "doc_id", "copies").join(roots, F.col("text_key") == F.col("node"), "left")
-               .select("text_key", "doc_id", "copies", F.coalesce("root", "text_key").alias("root")))
-    groups = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.sum("copies").alias("group_size"))
-    placed = grouped.select("text_key", "root").join(groups, "root").select("text_key", "group_id", "group_size")
-    return (signed.select("doc_id", "text_key").join(placed, "text_key")
-            .select("doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept")))
+    grouped = (texts.select("text_key", "least", "copies").join(roots, F.col("text_key") == F.col("node"), "left")
+               .select("text_key", "least", "copies", F.coalesce("root", "text_key").alias("root")))
+    groups = stored(grouped.groupBy("root").agg(F.min("least").alias("least"), F.sum("copies").alias("group_size"))
+                    .select("root", F.col("least.doc_id").alias("group_id"), F.col("least.row_key").alias("kept_key"),
+                            "group_size"), "groups")
+    placed = stored(grouped.select("text_key", "root").join(groups, "root").drop("root"), "groups")
+    return (signed.select("doc_id", "text_key", "row_key").join(placed, "text_key")
+            .select("doc_id", "group_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("group_id"))
+                                                         & (F.col("row_key") == F.col("kept_key"))).alias("kept"), "row_key"))
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,12 +99,40 @@ def test_small_sources_are_landed_beside_large_ones(spark):
     small = [(i, "w " * drawn.randint(50, 900), f"small{i % 8}") for i in range(96)]
     large = [(i, "w", "large") for i in range(100, 101 + mixing.BLOCK)]
     docs = spark.createDataFrame(small + large, "doc_id int, text string, source string")
-    mixed = mixing.mix(docs, lambda names: [1.0] * len(names), share=0.5).join(docs.select("doc_id", "source"), "doc_id")
+    mixed = mixing.mix(docs, lambda source, place: F.lit(1), share=0.5).join(docs.select("doc_id", "source"), "doc_id")
     taken = mixed.where("source != 'large'").groupBy("source").agg(
         F.sum(mixed["size"] * mixed["copies"]).alias("words"), F.first("target").alias("target")).collect()
     assert len(taken) == 8 and all(abs(r["words"] - r["target"]) < 0.01 * r["target"] for r in taken)
 
 
+def test_any_number_of_sources(spark):
+    docs = spark.range(200_000).selectExpr("id as doc_id", "repeat('w ', 1 + int(id % 7)) as text", "concat('s', id) as source",
+                                          "1 as taken_id", "2 as copies")
+    mixed = mixing.mix(docs, mixing.repeating_weights)
+    total = mixed.agg(F.sum("size"), F.sum("target"), F.sum(F.col("size") * F.col("copies")), F.count("*")).first()
+    assert total[1] == pytest.approx(total[0]) and total[3] == 200_000
+    assert mixed.where("target > 3 * source_size + 1e-6 or copies > 3").isEmpty()
+    assert abs(total[2] / total[0] - 1) < 0.1
+    assert mixing.repeated(docs, mixed).columns == docs.columns
+
+
+def test_rows_with_one_id_are_decided_apart(spark):
+    long = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, "same text"), (1, "same text"), (2, "sametext"), (3, long), (4, long + " more"), (4, "something else"),
+            (None, "unnamed"), (None, "unnamed"), (5, "a  b"), (5, "a b"), (6, ""), (6, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id bigint, text string, key string")
+    once = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+    kept = [(1, "same text"), (3, long), (4, long + " more"), (4, "something else"), (None, "unnamed"), (5, "a  b")]
+    found = sorted(((r[0], r[1]) for r in once.collect()), key=str)
+    assert [r for r in found if r[1]] == sorted(kept, key=str) and [r[0] for r in found if not r[1]] == [6]
+    assert once.columns == docs.columns
+    # Here white space only parts words.
+    apart = [(r[0], r[1] and " ".join(r[1].split())) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted((r for r in apart if r[1]), key=str) == sorted(
+        [(1, "same text"), (2, "sametext"), (3, long), (4, "something else"), (None, "unnamed"), (5, "a b")], key=str)
+    assert len([r for r in apart if not r[1]]) == 1
+
+
 def test_packed_pieces_cover_every_document(docs, rows):
     found = packing.pack_documents(docs, mixing.word_count(docs["text"]), (64, 128)).collect()
     taken = {}

@@ -3,6 +3,7 @@
 import base64
 import random
 import string
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from orderpulse.llm import chat_windows, fingerprints, packing, quality_ranking, secrets, token_attribution, toxicity
 from orderpulse.llm.mixing import balance, land, targets
-from orderpulse.llm.tokenizers import encoding, vocabulary_file
+from orderpulse.llm.tokenizers import BLANKS, encode, encoding, token_count, vocabulary_file
 from orderpulse.llm.word_hashes import hash_shingles, shingles_of, text_bytes
 
 TEXTS = ["", None, "one", "a b c d e", "a b c d e f", " a\tb  c\nd e ", "é ü ß 漢字 😀 x y", "x" * 300_000, "w " * 70_000]
@@ -86,11 +87,36 @@ def test_known_secrets_are_found_whole_and_in_order():
     assert secrets.find("") == ([], [])
 
 
-def test_targets_stop_at_what_a_source_can_give():
-    assert targets([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
-    out = targets([10, 100, 300], [5, 2, 1])
+def _targets(sizes, weights, share=1.0):
+    """Split by weight, again and again, among those that can give their part."""
+    out, left, free = [0.0] * len(sizes), share * sum(sizes), {i for i, w in enumerate(weights) if w > 0}
+    while free:
+        total = sum(weights[i] for i in free)
+        full = {i for i in free if left * weights[i] / total > 3 * sizes[i]}
+        for i in full or free:
+            out[i] = 3.0 * sizes[i] if full else left * weights[i] / total
+        if not full:
+            break
+        left -= sum(out[i] for i in full)
+        free -= full
+    return out
+
+
+def test_targets_stop_at_what_a_source_can_give(spark):
+    def found(sizes, weights, share=1.0):
+        table = spark.createDataFrame(list(zip(map(str, sizes), range(len(sizes)), sizes, weights)),
+                                      "source string, place bigint, size bigint, weight bigint")
+        return [r["target"] for r in targets(table, share).orderBy("place").collect()]
+
+    assert found([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
+    out = found([10, 100, 300], [5, 2, 1])
     assert out[0] == 30 and sum(out) == pytest.approx(410) and out[1] / out[2] == pytest.approx(2)
-    assert targets([], []) == [] and targets([0, 10], [5, 2]) == [0.0, 10.0]
+    assert found([], []) == [] and found([0, 10], [5, 2]) == [0.0, 10.0]
+    drawn = random.Random(10)
+    for share in (0.2, 1.0, 3.0, 9.0):
+        sizes = [int(drawn.lognormvariate(5, 2)) for _ in range(200)] + [0, 7, 7]
+        weights = [drawn.choice([0, 1, 2, 5, 900]) for _ in sizes]
+        assert found(sizes, weights, share) == pytest.approx(_targets(sizes, weights, share))
 
 
 def test_balancing_keeps_documents_and_words():
@@ -116,6 +142,46 @@ def test_packing_is_tight_and_never_overlaps():
     assert sum(pieces) / sum(spans[0][2] for spans in used.values()) > 0.97
 
 
+def test_copies_never_share_a_sequence():
+    drawn = random.Random(4)
+    docs = [(drawn.randint(1, 900), i) for i in range(300)]
+    pieces = sorted([d for d in docs for _ in range(drawn.randint(1, 3))] + [(50, 999)] * 12, key=lambda x: x[1])
+    placed = packing.pack([n for n, _ in pieces], owners=[i for _, i in pieces])
+    held = [(number, i) for (number, *_), (_, i) in zip(placed, pieces)]
+    assert len(set(held)) == len(held)
+    assert sum(n for n, _ in pieces) / sum({number: length for number, _, length in placed}.values()) > 0.95
+    # Pieces without an owner may share.
+    assert len({number for number, *_ in packing.pack([50] * 10, owners=[None] * 10)}) == 1
+
+
+def test_white_space_of_any_length(spark):
+    vocabulary = vocabulary_file(spark)
+    encoder = encoding(vocabulary.value)
+    for text in ("a" + " " * 900 + "b", "a " * 3000, "\x1c" * 3000, "x" * 3000, "a" + " " * BLANKS + "b"):
+        assert encode(encoder, text) == encoder.encode_ordinary(text)
+    texts = [" " * 5_000_000, "\n" * 5_000_000, "a" + "\t \u2003" * 700_000 + "b", None]
+    assert all(encoder.decode(encode(encoder, t)) == t for t in texts[:3])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = token_attribution.section_tokens(docs, vocabulary).groupBy("doc_id").agg(
+        {"n_chars": "sum", "tokens": "sum", "doc_tokens": "max", "section": "count"}).collect()
+    counts = [len(encode(encoder, t or "")) for t in texts]
+    assert {r["doc_id"]: (r["sum(n_chars)"], r["sum(tokens)"], r["max(doc_tokens)"], r["count(section)"]) for r in found} == {
+        i: (len(t or ""), n, n, max((t or "").count("\n"), 1)) for i, (t, n) in enumerate(zip(texts, counts))}
+    assert [r[0] for r in docs.select(token_count(docs["text"], vocabulary)).collect()] == counts
+    turns = docs.selectExpr("1 as conv_id", "doc_id as turn", "'assistant' as role", "text")
+    windows = chat_windows.format_conversations(turns, vocabulary).orderBy("window").collect()
+    assert [t[1] for w in windows for t in chat_windows.read_turns(w["text"])] == [t or "" for t in texts]
+
+
+def test_a_long_list_of_digests_is_scanned_in_one_pass():
+    # Digests drawn for the test; none is a real credential.
+    drawn = random.Random(1)
+    text = "\n".join(f"{drawn.getrandbits(256):064x}  file-{i}" for i in range(200_000))
+    started = time.process_time()
+    known, others = secrets.find(text)
+    assert len(known) == 200_000 and not others and time.process_time() - started < 60
+
+
 def test_tokens_of_sections_add_up(spark):
     encoder = encoding(vocabulary_file(spark).value)
     for text in ("one line", "a\n\nb  \n c\n", "é漢字\n😀😀 x\ny", "\n", "no end\nhere"):
