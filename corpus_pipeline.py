@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.llm.exact_dedup import exact_duplicates
-from orderpulse.llm.mixing import mix, repeated, repeating_weights, word_count
+from orderpulse.llm.mixing import mix, repeated, repeating_weights
 from orderpulse.llm.near_dedup import near_duplicates
 from orderpulse.llm.packing import pack_documents
 from orderpulse.llm.tables import corpus_table, stored, without_dropped
+from orderpulse.llm.tokenizers import token_count, vocabulary_file
 from orderpulse.llm.toxicity import learn, without_toxic
 
 
@@ -45,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return pack_documents(docs, word_count(docs["text"]))
+    return pack_documents(docs, token_count(docs["text"], vocabulary_file(spark)))
 
 
 STAGES = [
