@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators.cleansing import REASONS
 from orderpulse.operators.insights import one_row
+from orderpulse.session import stored
 
 ACCEPTED = "accepted"
 OUTCOMES = (ACCEPTED, *REASONS)
@@ -36,7 +37,9 @@ def repeated_messages(lines: DataFrame) -> DataFrame:
     digests = lines.where(F.col("value").isNotNull()).select(
         "seq", F.unhex(F.sha2("value", 256)).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_n"))
-    return (digests.join(first.where("_n > 1"), "digest").where(F.col("seq") > F.col("first_seq"))
+    # Written first, so that a text which is resent over and over can be split in the join.
+    first = stored(first.where("_n > 1").drop("_n"), "resent")
+    return (digests.join(first, "digest").where(F.col("seq") > F.col("first_seq"))
             .select("seq", "first_seq"))
 
 

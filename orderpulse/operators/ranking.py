@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.session import fresh_folder
+from orderpulse.session import stored
 
 _PID = "_range_part"
 
@@ -24,12 +24,8 @@ def running_totals(df: DataFrame, order: list[Column], totals: dict[str, Column]
     ``order`` should be a total order (end with a unique key) for the
     sums to be deterministic.
     """
-    spark = df.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
-    path = fresh_folder(spark, "ranged")
-    ranged.write.parquet(path)
-    ranged = spark.read.schema(ranged.schema).parquet(path)
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = stored(df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()), "ranged")
     so_far = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(value).over(so_far).alias(f"_{name}") for name, value in totals.items()])
     # One row per range partition: at most ``n`` rows, so a single-task

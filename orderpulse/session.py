@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on.  The duplicate-key setting
 # makes a repeated JSON key keep its last value, which is how the order feed
@@ -75,3 +75,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Later steps then start from files instead of recomputing what they came
+    from, so a lost executor costs a reread and nothing else.  A join with a
+    written aggregate can also split a key that holds much of the other side.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

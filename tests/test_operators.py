@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderpulse.operators import approx, cleansing, demand, encoding, forecast
+from orderpulse.operators.affinity import dish_affinity
 from orderpulse.operators.audit import repeated_messages
 from orderpulse.operators.ranking import global_position
 from orderpulse.operators.redirects import redirect_plan
@@ -255,3 +257,14 @@ def test_redirect_plan_moves_one_order_to_one_place(spark, loads):
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len({r[:2] for r in rows})
     assert {r[:2]: r[2] for r in rows} == Counter(zip(excess, places))
+
+
+def test_dishes_of_one_customer_are_paired_in_parts(spark):
+    menus = [list("abcdefghijk"), list("abc"), ["a"], ["b", "k"]]
+    sets = spark.createDataFrame([(menu, i + 1) for i, menu in enumerate(menus)], "dishes array<string>, customers bigint")
+    wanted = {}
+    for i, menu in enumerate(menus):
+        for a, b in combinations(menu, 2):
+            wanted[a, b] = wanted.get((a, b), 0) + i + 1
+    for part in (1, 2, 3, 1000):
+        assert {(r[0], r[1]): r[2] for r in dish_affinity(sets, part).collect()} == wanted

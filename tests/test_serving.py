@@ -233,6 +233,24 @@ def test_changelog_and_counts_share_a_root_across_restarts(spark, sf0001, scratc
         demand.food_trends(exact), demand.restaurant_load(exact), demand.city_demand(exact)))
 
 
+def test_dashboard_and_advice_follow_the_totals_across_restarts(spark, sf0001, scratch_dir):
+    for _ in _in_parts(sf0001, f"{scratch_dir}/inbox", 3):
+        s = jobs.OrderStreams(spark, f"{scratch_dir}/streams", jobs.AVAILABLE_NOW)
+        jobs.await_all([s.land(file_order_stream(spark, f"{scratch_dir}/inbox"))])
+
+        def refresh(batch_id):
+            s.refresh_dashboard(batch_id)
+            s.refresh_advice(batch_id)
+
+        jobs.await_all([s.count_totals(jobs.clean_of(s.landed_stream()), after=refresh)])
+        so_far = jobs.clean_of(s.landed()).cache()
+        food, load, city = demand.food_trends(so_far), demand.restaurant_load(so_far), demand.city_demand(so_far)
+        assert _rows(s.dashboard.read()) == _rows(reports.dashboard(food, load, city))
+        advice = [(r["from_restaurant"], r["to_restaurant"]) for r in s.advice.read().where("has_advice").collect()]
+        assert advice == [(r["from_restaurant"], r["to_restaurant"]) for r in insights.load_balancing(load).collect()]
+    assert s.dashboard.batches() == [0, 1, 2]
+
+
 def test_dashboard_stream_equals_its_parts(spark, sf0001):
     found = {}
     for r in streams.stream_dashboard(spark, sf0001).collect():
