@@ -2,8 +2,8 @@
 
 A fingerprint keeps every shingle hash below a fixed share of the hash range.
 Which hashes are kept depends on nothing else in the text, so fingerprints
-of unequal documents can be compared, and the union of two fingerprints is
-the fingerprint of both texts together.
+of unequal documents can be compared, and two fingerprints can be merged into
+the one of both texts together.
 """
 
 from __future__ import annotations
@@ -37,6 +37,13 @@ def sketches(texts: pa.Array) -> list[str]:
     return out
 
 
+def merged(a: str, b: str) -> str:
+    """The fingerprint of all shingles of two texts, made from their fingerprints alone."""
+    both = np.unique(np.frombuffer(bytes.fromhex(a + b), ">u4"))
+    # A hash above the threshold only stands for a text that has none below it.
+    return both[:max(1, int(np.searchsorted(both, int(KEPT * 2**32))))].tobytes().hex()
+
+
 def likeness(a: str, b: str) -> float:
     """Estimated containment: the share of the smaller fingerprint that the other one has.
 

@@ -46,6 +46,21 @@ def test_fingerprints_merge_and_compare():
     assert fingerprints.likeness("", "") == 1.0 and fingerprints.likeness("", first) == 0.0
 
 
+def test_merged_fingerprints_are_those_of_all_shingles():
+    drawn = random.Random(3)
+    # Each line's words make one shingle, so texts made of the same lines have the same shingles.
+    lines = [" ".join(f"w{drawn.random()}" for _ in range(5)) for _ in range(200)]
+    hashes = dict(zip(lines, fingerprints.sketches(pa.array(lines))))
+    limit = int(fingerprints.KEPT * 2**32)
+    for n, m in ((0, 0), (0, 1), (1, 1), (1, 2), (2, 3), (5, 90)):
+        for _ in range(20):
+            a, b = drawn.sample(lines, n), drawn.sample(lines, m)
+            def whole(texts):
+                own = sorted({hashes[t] for t in texts})
+                return "".join([h for h in own if int(h, 16) < limit] or own[:1])
+            assert fingerprints.merged(whole(a), whole(b)) == whole(a + b)
+
+
 def test_random_strings_are_told_from_ordinary_ones():
     # Strings drawn for the test; none is a real credential.
     drawn = random.Random(3)
