@@ -103,22 +103,28 @@ def _reason(food_v: Column, food_k: Column, rest_v: Column, rest_k: Column,
             .when(food_item == "", F.lit(BLANK_FOOD)))
 
 
-def validated(lines: DataFrame, keep: tuple[str, ...] = (), with_user: bool = False) -> DataFrame:
+def validated(lines: DataFrame, keep: tuple[str, ...] = (), with_user: bool = False,
+              with_time: bool = False) -> DataFrame:
     """Every line with its reject reason (null when accepted) and clean fields.
 
     Columns: seq, value, the ``keep`` columns of ``lines``, reason, order_id,
-    food_item, restaurant_id, location, and user_id (as in
-    :func:`decode_orders`) on request.  The clean fields are meaningful only
+    food_item, restaurant_id, location, and on request user_id and event_time
+    (both as in :func:`decode_orders`).  The clean fields are meaningful only
     where reason is null.
     """
     keep = tuple(keep)
-    user = ["user_id"] if with_user else []
     p = parsed_fields(lines, keep)
     food_v, food_k = F.col("food_v"), F.col("food_k")
     rest_v, rest_k = F.col("restaurant_v"), F.col("restaurant_k")
     order_v, order_k = F.col("order_v"), F.col("order_k")
     loc_v, loc_k = F.col("location_v"), F.col("location_k")
 
+    extra = {}
+    if with_user:
+        extra["user_id"] = J.strict_integer(F.col("user_v"), F.col("user_k"))
+    if with_time:
+        extra["event_time"] = J.wall_clock_time(J.strict_string(F.col("timestamp_v"), F.col("timestamp_k")))
+
     typed = p.select(
         "seq", "value", *keep, "is_object", "food_v", "food_k", "restaurant_v", "restaurant_k",
         "order_k", "location_k",
@@ -128,14 +134,14 @@ def validated(lines: DataFrame, keep: tuple[str, ...] = (), with_user: bool = Fa
         F.when(food_k == J.STRING, normalize_dish(J.as_string(food_v))).alias("food_item"),
         F.when(loc_k == J.ABSENT, F.lit(UNKNOWN_LOCATION))
          .when(loc_k == J.STRING, strip_outer(J.as_string(loc_v))).alias("location"),
-        *[J.strict_integer(F.col("user_v"), F.col("user_k")).alias(c) for c in user],
+        *[member.alias(name) for name, member in extra.items()],
     )
     checked = typed.select(
         "seq", "value", *keep,
         _reason(F.col("food_v"), F.col("food_k"), F.col("restaurant_v"), F.col("restaurant_k"),
                 F.col("order_id"), F.col("order_k"), F.col("location_k"),
                 F.col("restaurant_id"), F.col("food_item"), F.col("is_object")).alias("reason"),
-        "order_id", "food_item", "restaurant_id", "location", *user,
+        "order_id", "food_item", "restaurant_id", "location", *extra,
     )
     return bind(checked, passthrough=("seq", "value", *keep))
 

@@ -17,17 +17,18 @@ from orderpulse.operators.cleansing import BLANK_FOOD, MISSING_REQUIRED, UNKNOWN
 HISTORY_COLUMNS = ("order_id", "user_id", "food_item", "restaurant_id", "location", "ordered_at", "channel")
 
 
-def checked_history(history: DataFrame) -> DataFrame:
-    """Distinct export rows with their reject reason (null when accepted)."""
-    rows = history.select(*HISTORY_COLUMNS).distinct()
+def checked_history(history: DataFrame, distinct: bool = True) -> DataFrame:
+    """Export rows with their reject reason (null when accepted), repeated rows once unless told otherwise."""
+    rows = history.select(*HISTORY_COLUMNS)
+    rows = rows.distinct() if distinct else rows
     food, rest = F.col("food_item"), F.col("restaurant_id")
     reason = (F.when(food.isNull() | (food == "") | rest.isNull() | (rest == 0), F.lit(MISSING_REQUIRED))
               .when(normalize_dish(food) == "", F.lit(BLANK_FOOD)))
     return rows.withColumn("reason", reason)
 
 
-def history_clean_orders(history: DataFrame) -> DataFrame:
-    rows = checked_history(history).where(F.col("reason").isNull())
+def history_clean_orders(history: DataFrame, distinct: bool = True) -> DataFrame:
+    rows = checked_history(history, distinct).where(F.col("reason").isNull())
     return rows.select(
         F.coalesce(F.col("order_id"), F.lit(0).cast("bigint")).alias("order_id"),
         "user_id",
