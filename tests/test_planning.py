@@ -145,7 +145,8 @@ def test_forecast_knows_only_earlier_days(spark):
 
 
 def test_recommendations_leave_out_known_and_unrelated_dishes(spark):
-    dishes = [(1, ["a", "b"]), (2, ["a", "b"]), (3, ["a", "c"]), (4, ["a"]), (5, ["z"])]
-    got = dish_recommendations(spark.createDataFrame(dishes, "user_id bigint, dishes array<string>"), k=1)
+    dishes = {1: "ab", 2: "abba", 3: "ac", 4: "a", 5: "z", None: "zb"}
+    orders = [(user, dish) for user, ordered in dishes.items() for dish in ordered]
+    got = dish_recommendations(stored(spark.createDataFrame(orders, "user_id bigint, food_item string"), "orders"), k=1)
     # b goes with a at 2 / sqrt(4 * 2), c at 1 / sqrt(4 * 1).
     assert sorted(map(tuple, got.collect())) == [(1, 1, "c", 0.5), (2, 1, "c", 0.5), (3, 1, "b", 0.707107), (4, 1, "b", 0.707107)]
