@@ -10,30 +10,48 @@ from orderpulse.operators import history as H
 from orderpulse.operators import warehouse as W
 from orderpulse.plans.feed import CLEAN_ORDERS_SQL, DECODE_ORDERS_SQL, write_and_read
 from orderpulse.plans.history import HISTORY_CLEAN_ORDERS_SQL
+from orderpulse.session import fresh_folder
+from orderpulse.sinks.named import point_view
 from orderpulse.sources import tables
 
 
-def order_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct order of both sources, written as one table with a folder per day and read back.
+#: Catalog name under which the newest warehouse can be read.
+WAREHOUSE_VIEW = "food_warehouse.orders"
 
-    Each run writes the whole table anew, so running it again leaves the same
-    rows.  Rows are dealt to tasks by day before the write; a day that is too
-    large for one task is split, and small ones share a task.
-    """
+
+def _distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
     checked = cleansing.validated(tables.raw_lines(spark, folder), with_user=True, with_time=True)
     feed = checked.where(F.col("reason").isNull()).withColumnRenamed("event_time", "ordered_at")
     # Repeated export rows fall together with all others, so they need no shuffle of their own.
     export = H.history_clean_orders(tables.order_history(spark, folder), distinct=False)
-    orders = W.order_warehouse(feed, export).hint("rebalance", "order_date")
-    return write_and_read(orders, "order_warehouse", partition_by=["order_date"])
+    return W.order_warehouse(feed, export)
+
+
+def order_warehouse(spark: SparkSession, folder: str, view: str = WAREHOUSE_VIEW) -> DataFrame:
+    """Every distinct order of both sources, written as one table with a folder per day, and read back.
+
+    Each run writes the whole table anew and then points ``view`` to it, so
+    running it again leaves the same rows, and queries that read the table
+    meanwhile keep the copy they began with.  Rows are dealt to tasks by day
+    before the write: a day too large for one task is split, and small ones
+    share a task.
+    """
+    path = fresh_folder(spark, "order_warehouse")
+    orders = _distinct_orders(spark, folder)
+    orders.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(path)
+    point_view(spark, view, path)
+    return spark.read.schema(orders.schema).parquet(path).select(*orders.columns)
 
 
 def daily_city_report(spark: SparkSession, folder: str) -> DataFrame:
-    return W.daily_city_report(order_warehouse(spark, folder))
+    """Orders, customers, top dish and change per day and city, from the orders of both sources."""
+    orders = _distinct_orders(spark, folder).select("order_date", "location", "user_id", "food_item")
+    return W.daily_city_report(write_and_read(orders, "dated_orders"))
 
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return W.customer_retention(order_warehouse(spark, folder))
+    """How many customers come back, from the orders of both sources."""
+    return W.customer_retention(_distinct_orders(spark, folder))
 
 
 # DuckDB statements of the same results, used to check the jobs above.
