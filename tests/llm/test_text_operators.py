@@ -8,6 +8,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from orderpulse.llm import chat_windows, fingerprints, packing, quality_ranking, secrets, token_attribution, toxicity
 from orderpulse.llm.mixing import balance, land, targets
@@ -264,6 +265,30 @@ def test_ranking_scores_held_out_texts():
     assert empty.score(quality_ranking.measure(pa.array(["", None, "x"]))).tolist() == pytest.approx([0.7] * 3)
 
 
+def test_ranking_is_fitted_to_all_pairs():
+    drawn = np.random.default_rng(3)
+    rows, good = drawn.random((900, 7)), np.arange(900) % 3 > 0
+    rows[good, 0] = np.sqrt(rows[good, 0])
+    model = quality_ranking.fit(rows, good)
+    scores, scale = rows @ model.weights, rows.std(axis=0)
+    missed = 1 / (1 + np.exp(scores[good][:, None] - scores[~good]))
+    slope = (missed.sum(axis=1) @ rows[good] - missed.sum(axis=0) @ rows[~good]) / missed.size / scale
+    assert slope == pytest.approx(1e-3 * model.weights * scale, abs=1e-5)
+    assert model.threshold == pytest.approx(np.quantile(scores, 1 / 3))
+
+
+def test_ranking_learns_from_every_labelled_document(spark):
+    # Made-up texts: bad ones have more exclamation marks the higher their id.
+    text = F.expr("concat(repeat('good word ', 2 + id % 7), repeat('!', if(id % 4 = 0, id div 3000, id % 2)))")
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 != 0).cast("int").alias("quality"))
+    found = docs.orderBy("doc_id").toPandas()
+    expected = quality_ranking.fit(quality_ranking.measure(pa.array(found["text"])), found["doc_id"].to_numpy() % 4 != 0)
+    model = quality_ranking.learn(docs, labels.unionByName(labels.limit(5)))
+    assert model.weights == pytest.approx(expected.weights, rel=1e-4, abs=1e-4)
+    assert (model.threshold, model.spread) == pytest.approx((expected.threshold, expected.spread), rel=1e-4)
+
+
 def test_severity_rises_with_insults():
     # Made-up insults; long clean texts must stay clean.
     drawn = random.Random(6)
