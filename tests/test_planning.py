@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import brute_force
 from orderpulse.operators.backtest import forecast_backtest
 from orderpulse.operators.overload import load_changes, overload_periods
-from orderpulse.operators.recommendations import dish_recommendations
+from orderpulse.operators.recommendations import best_dishes, closeness, dish_recommendations
 from orderpulse.operators.repairs import repaired_orders
 from orderpulse.plans import planning, repairs
 from orderpulse.session import checkpoint_root, stored
@@ -150,3 +150,19 @@ def test_recommendations_leave_out_known_and_unrelated_dishes(spark):
     got = dish_recommendations(stored(spark.createDataFrame(orders, "user_id bigint, food_item string"), "orders"), k=1)
     # b goes with a at 2 / sqrt(4 * 2), c at 1 / sqrt(4 * 1).
     assert sorted(map(tuple, got.collect())) == [(1, 1, "c", 0.5), (2, 1, "c", 0.5), (3, 1, "b", 0.707107), (4, 1, "b", 0.707107)]
+
+
+def test_recommendations_are_the_same_from_parts_of_the_menu(spark):
+    rows = [(t, sorted({t % 11 + 1, t * t % 13 + 1, t % 17 + 1}), 1 + t % 3) for t in range(60)]
+    sets = stored(spark.createDataFrame(rows, "taste bigint, dishes array<bigint>, customers bigint"), "tastes")
+    near = {(r["dish"], r["other"]): r["closeness"] for r in closeness(sets).collect()}
+    expected = {}
+    for taste, dishes, _ in rows:
+        scores = {o: sum(near.get((d, o), 0) for d in dishes) for o in range(1, 18) if o not in dishes}
+        expected[taste] = sorted((-round(s, 6), o) for o, s in scores.items() if s)[:3]
+    for cells in (17 * 4, 17 * 100):
+        got = {}
+        for r in best_dishes(sets, closeness(sets), 17, 3, cells).collect():
+            got.setdefault(r["taste"], []).append((-r["score"], r["number"]))
+        assert max(map(len, got.values())) <= 3 * -(-17 // (cells // 17))
+        assert {t: sorted(found)[:3] for t, found in got.items()} == expected
